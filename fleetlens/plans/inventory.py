@@ -11,7 +11,7 @@ from fleetlens.operators import inventory as inv
 from fleetlens.operators import members as mem
 from fleetlens.operators import sheet
 from fleetlens.operators.quality import check_constraints, without_violations
-from fleetlens.session import run_dir
+from fleetlens.session import ensure_checkpoint_dir, run_dir
 from fleetlens.sources.snapshots import SnapshotStore
 from fleetlens.sources.tables import SHEET_CELLS, read_table
 
@@ -55,9 +55,15 @@ def staging_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging rows that break no constraint: the input of every derived table."""
+    """Staging rows that break no constraint: the input of every derived table.
+
+    The result is checkpointed to the shared folder: the derived tables read
+    it several times, and the checkpoint cuts the cleaning plan so a lost
+    executor replays from there.
+    """
+    ensure_checkpoint_dir(spark)
     staged = sheet.stage_inventory(_sheet(spark, tables_dir))
-    return without_violations(staged, check_constraints(staged))
+    return without_violations(staged, check_constraints(staged)).checkpoint()
 
 
 def process_table(spark: SparkSession, tables_dir: str) -> DataFrame:
