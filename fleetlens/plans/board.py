@@ -46,3 +46,22 @@ def screen_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen every stored attachment as if uploaded with its post."""
     s = bd.screen_attachments(uploads_of(read_table(spark, tables_dir, "board_files")))
     return s.select("file_id", "reject_reason", "request_ok", "repaired_name", "ext")
+
+
+# What post_list returns, stated in SQL over the board tables.
+POST_LIST_SQL = """
+SELECT b.board_id, b.title, b.content, b.userid, b.createdAt,
+       coalesce(r.n, 0) AS reply_count, coalesce(f.n, 0) AS file_count
+FROM boards b
+LEFT JOIN (SELECT board_id, count(*) AS n FROM board_replies GROUP BY board_id) r ON r.board_id = b.board_id
+LEFT JOIN (SELECT board_id, count(*) AS n FROM board_files GROUP BY board_id) f ON f.board_id = b.board_id
+ORDER BY b.board_id DESC
+"""
+
+# What reply_list returns for every existing post, stated in SQL.
+REPLY_LIST_SQL = """
+SELECT reply_id, board_id, parent_id, userid, content, createdAt, updatedAt
+FROM board_replies
+WHERE board_id IN (SELECT board_id FROM boards)
+ORDER BY board_id, createdAt, reply_id
+"""

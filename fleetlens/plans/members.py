@@ -88,3 +88,14 @@ def member_import_job(spark: SparkSession, tables_dir: str, initial_hash: str =
         read_table(spark, tables_dir, "member_sheet"), read_table(spark, tables_dir, "members"), store,
         initial_hash, datetime.now(),
     )
+
+
+# What member_list returns, stated in SQL.
+MEMBER_LIST_SQL = """
+SELECT userid, name, email, isAdmin, status_cd, createdAt, user_pc_ip FROM members
+"""
+
+# What pending_member_count returns, stated in SQL.
+PENDING_MEMBER_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE lower(rtrim(status_cd)) = 'a') AS pending FROM members
+"""

@@ -73,3 +73,13 @@ def restore_week(spark: SparkSession, table: str, yearweek: int, archive_path: s
     """Replace one week of the live log with its archive; returns the live log."""
     rt.restore_week(spark, table, yearweek, archive_path)
     return spark.table(table).select(*LOG_COLUMNS)
+
+
+# What bucket_by_week returns, stated in SQL (ISO week-year and week).
+BUCKET_BY_WEEK_SQL = """
+SELECT check_unit_id, server_ip, port, createdAt,
+       CAST(isoyear(createdAt) * 100 + week(createdAt) AS INTEGER) AS yearweek,
+       'p' || CAST(isoyear(createdAt) * 100 + week(createdAt) AS VARCHAR) AS week_name,
+       CAST(isoyear(createdAt) * 100 + week(createdAt) + 1 AS INTEGER) AS bound
+FROM check_results
+"""

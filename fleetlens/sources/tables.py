@@ -80,3 +80,13 @@ def typed_check_log(log: DataFrame) -> DataFrame:
 __all__ = ["SCHEMAS", "SHEET_CELLS", "read_table", "scan_table", "schema_of", "table_path", "typed_check_log"]
 
 
+
+
+# What scan_table returns for the check log, stated in SQL.
+SCAN_CHECK_LOG_SQL = """
+SELECT check_unit_id, server_ip,
+       CASE WHEN regexp_full_match(port, '[0-9]{1,9}') THEN CAST(port AS INTEGER) END AS port,
+       db_name, db_userid, perm_select, perm_insert, perm_update, perm_delete,
+       result_code, error_code, error_msg, collapsed_time, createdAt
+FROM check_results
+"""
