@@ -108,6 +108,12 @@ def find_leaks(
     return reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], schema)
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Documents that hold no copy of a benchmark item; rows with a null id are judged by nothing and stay."""
+    leaks = find_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, docs[doc_id] == leaks["_leak"], "left_anti")
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copies of all benchmark items in all documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

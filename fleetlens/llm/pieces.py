@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -219,14 +220,18 @@ class Encoder:
         for run in chunks(texts):
             if len(self.known) > MAX_UNITS:
                 self._forget()
-            units = [self._UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in run]
-            new = list(dict.fromkeys(u for own in units for u in own if u not in self.known))
-            for part in chunks(new, INDEX_CHARS):
-                self._learn(part)
-            at = np.fromiter((self.known[u] for own in units for u in own), np.int64)
+            own = [self._UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in run]
+            units = list(chain.from_iterable(own))
+            at = np.fromiter(map(self.known.get, units, repeat(-1)), np.int64, len(units))
+            new = np.flatnonzero(at < 0)
+            if len(new):
+                unknown = [units[i] for i in new]
+                for part in chunks(list(dict.fromkeys(unknown)), INDEX_CHARS):
+                    self._learn(part)
+                at[new] = list(map(self.known.get, unknown))
             size = self.size[at]
             ids.append(self.flat[ragged(self.begin[at], size)])
-            ends = np.cumsum([0, *map(len, units)])
+            ends = np.cumsum([0, *map(len, own)])
             counts.append(np.diff(np.concatenate(([0], np.cumsum(size)))[ends]))
         return np.concatenate(ids), np.concatenate(counts)
 

@@ -78,8 +78,8 @@ def _segment(value: Column, start: Column | int, count: int = 1) -> Column:
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct values of ``fp`` within two bits of each other.
 
-    Fingerprints under crowded keys are linked through a common one that may
-    differ from either in two bits too, which keeps components the same.
+    Every link is a true one. Fingerprints under crowded keys get a link to the
+    smallest that they meet instead of one to each, which keeps components the same.
     """
     exact = (SEGMENTS - 1) // MAX_BITS
     starts = F.array(*map(F.lit, range(SEGMENTS)))
@@ -118,6 +118,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return marked.join(named, "fp")
 
 
+def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each component: that with the smallest id.
+
+    Of rows that repeat this id, one stays. Rows with a null id can't be told
+    apart and all stay.
+    """
+    roots = near_duplicates(docs.where(F.col(doc_id).isNotNull()), doc_id, text).where("doc_id = component_id")
+    kept = roots.select(F.col("doc_id").alias("_id")).distinct()
+    first = docs.join(kept, docs[doc_id] == kept["_id"], "left_semi").dropDuplicates([doc_id])
+    return first.union(docs.where(F.col(doc_id).isNull()))
+
+
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose fingerprints are linked by two bits or fewer."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
