@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, repeat
 
@@ -29,7 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of new units that are indexed at a time.
 INDEX_CHARS = 300_000
 #: Units that a Python worker remembers before it starts afresh.
-MAX_UNITS = 700_000
+MAX_UNITS = 400_000
 #: Longer units merge one by one from a heap.
 LONG_UNIT = 48
 
@@ -50,12 +51,15 @@ class PieceModel:
         self.pieces = [model.id_to_piece(i) for i in own]
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.pieces):
             raise ValueError(f"{path} has pieces that run across words or lines")
-        self.out = {i: p.replace(SPACE, " ").encode() for i, p in zip(own, self.pieces, strict=True)}
-        self.out |= {int(i): bytes([b]) for b, i in enumerate(self.bytes)}
+        self.out = [b""] * len(ids)
+        for i, piece in zip(own, self.pieces, strict=True):
+            self.out[i] = piece.replace(SPACE, " ").encode()
+        for b, i in enumerate(self.bytes):
+            self.out[i] = bytes([b])
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of some ids; control pieces have none, and broken bytes become U+FFFD."""
-        return b"".join(map(self.out.get, ids, [b""] * len(ids))).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.out.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
 class Encoder:
@@ -236,31 +240,26 @@ class Encoder:
         return np.concatenate(ids), np.concatenate(counts)
 
 
-def encode_pieces(text: Column, model: PieceModel, spark: SparkSession) -> Column:
-    """Ids of the text's pieces; null for null texts, none for empty ones."""
-    # A Python worker keeps the encoder, and with it the units it knows, for its next tasks.
-    held = spark.sparkContext.broadcast(Encoder(model))
+@lru_cache(maxsize=1)
+def _encoder(model: PieceModel) -> Encoder:
+    """A Python worker keeps the encoder, and the units it knows, for its next tasks with the same model."""
+    return Encoder(model)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            ids, counts = held.value.encode(batch.fill_null("").to_pylist())
-            offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32())
-            yield pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
-
-    return F.when(text.isNotNull(), encode(text))
 
-
-def decode_pieces(ids: Column, model: PieceModel, spark: SparkSession) -> Column:
-    """The text that some ids stand for; null for null."""
+def encode_and_decode(text: Column, model: PieceModel, spark: SparkSession) -> Column:
+    """``ids`` of the text's pieces and ``decoded``, the text made from them again."""
     held = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([None if own.as_py() is None else held.value.decode(own.values.to_numpy()) for own in batch], pa.string())
+            ids, counts = _encoder(held.value).encode(batch.fill_null("").to_pylist())
+            ends = np.cumsum(counts)
+            decoded = pa.array([held.value.decode(ids[a:b].tolist()) for a, b in zip(ends - counts, ends, strict=True)], pa.string())
+            offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())), decoded], ["ids", "decoded"])
 
-    return decode(ids)
+    return F.when(text.isNotNull(), encode(text))
 
 
 def add_pieces(docs: DataFrame, text: str = "text", model_file: str | None = None) -> DataFrame:
@@ -271,8 +270,8 @@ def add_pieces(docs: DataFrame, text: str = "text", model_file: str | None = Non
     Spark's driver reads it. Columns with these names are replaced.
     """
     model = PieceModel(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    spark = docs.sparkSession
-    return docs.withColumn("pieces", encode_pieces(F.col(text), model, spark)).withColumn("decoded", decode_pieces(F.col("pieces"), model, spark))
+    coded = docs.withColumn("_coded", encode_and_decode(F.col(text), model, docs.sparkSession))
+    return coded.withColumns({"pieces": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
