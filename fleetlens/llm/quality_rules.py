@@ -35,6 +35,9 @@ MIN_WORDS = 30
 MAX_CHAR_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.3
 
+#: More languages than this are joined without a broadcast; each takes about 200 bytes.
+MAX_BROADCAST_LANGUAGES = 50_000
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once a row, however often ``body`` uses it."""
@@ -170,7 +173,10 @@ def language_histograms(measured: DataFrame) -> DataFrame:
 
 def verdicts(measured: DataFrame) -> DataFrame:
     """Compare rows of ``measure`` with their language and add both distances, ``base_failed`` and ``kept``."""
-    judged = measured.join(language_histograms(measured), "_lang", "left").withColumns(
+    usual = language_histograms(measured).checkpoint()
+    if usual.count() <= MAX_BROADCAST_LANGUAGES:  # a join by language would put a common one in a single task
+        usual = F.broadcast(usual)
+    judged = measured.join(usual, "_lang", "left").withColumns(
         {
             "char_distance": F.when(F.col("_long"), jensen_shannon(F.col("_chars"), F.col("_usual_chars"))),
             "word_distance": F.when(F.col("_long"), jensen_shannon(F.col("_bins"), F.col("_usual_bins"))),
