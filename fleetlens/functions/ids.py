@@ -5,6 +5,8 @@ Instead the rows are range-partitioned on the order key and sorted inside
 each partition; ``monotonically_increasing_id`` then holds the partition
 index in its upper bits and the position inside the partition in its lower
 33 bits.  Each row is shifted by the row counts of the partitions before it.
+The numbered rows are checkpointed before they are counted: range boundaries
+come from a sample, so computing the rows twice could cut them differently.
 The per-partition count table has one row per partition, so broadcasting it
 is safe at any data size, and no shuffle is added beyond the range exchange.
 """
@@ -38,6 +40,7 @@ def dense_ids(
         .sortWithinPartitions(*cols)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mono", 33))
+        .checkpoint()
     )
     offsets = (
         ranged.groupBy("_part")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,36 +182,39 @@ def inventory_import(sheet_rows: DataFrame, store: SnapshotStore, run_time: date
 
     The cleaned sheet is written once to the store and every later step
     reads that table, so the plan is cut there and an executor loss
-    replays only the step it hit.  The four derived tables are published
-    as one snapshot after all of them are written.
+    replays only the step it hit.  The staged rows, the four derived tables
+    and the upload log are published as one snapshot after all of them are
+    written; an import that fails leaves the published tables as they were.
     """
     spark = sheet_rows.sparkSession
-    screened_path = f"{store.root}/work/screened"
+    work = f"{store.root}/work/{uuid.uuid4().hex}"
+    screened_path = f"{work}/screened"
     sheet.clean_sheet(sheet_rows).write.mode("errorifexists").parquet(screened_path)
     screened = spark.read.parquet(screened_path)
     staged = sheet.stage_rows(screened)
     violations = check_constraints(staged)
-    violations_path = f"{store.root}/work/violations"
+    violations_path = f"{work}/violations"
     violations.write.mode("errorifexists").parquet(violations_path)
     violations = spark.read.parquet(violations_path)
-    kept = without_violations(staged, violations)
+    kept = without_violations(staged, violations).checkpoint()
+    audit = staged.groupBy("source_file").agg(
+        F.max("upload_userid").alias("userid"),
+        F.max("upload_pc_ip").alias("user_pc_ip"),
+        F.lit("servers").alias("upload_type"),
+        F.count(F.lit(1)).cast("int").alias("upload_data_cnt"),
+        F.lit(run_time).cast("timestamp_ntz").alias("createdAt"),
+    )
     store.publish(
         {
             "servers_temp": kept,
             "rejected_lines": screened.filter(F.col("reject_reason").isNotNull()),
             "staging_violations": violations,
+            **derived_tables(kept, run_time),
+            "csv_upload_his": audit,
         },
         run_time,
+        append={"csv_upload_his"},
     )
-    store.publish(derived_tables(store.read("servers_temp"), run_time), run_time)
-    audit = staged.groupBy("source_file").agg(
-        F.max("upload_userid").alias("userid"),
-        F.max("upload_pc_ip").alias("user_pc_ip"),
-        F.lit("servers").alias("upload_type"),
-        F.count(F.lit(1)).cast("int").alias("upload_data_cnt"),
-        F.lit(run_time).cast("timestamp_ntz").alias("createdAt"),
-    )
-    store.publish({"csv_upload_his": audit}, run_time, append=True)
 
     lines = screened.groupBy("source_file").agg(
         F.count_distinct("row_no").alias("lines"),

@@ -55,7 +55,7 @@ def maintain_log(spark: SparkSession, table: str, as_of: datetime, keep_weeks: i
     try:
         actions = rt.expire_weeks(spark, table, as_of, keep_weeks).select("yearweek", "action")
     except Exception as err:  # retention must not stop upkeep
-        actions = stats.select("yearweek", F.lit(f"error: {err}"[:200]).alias("action"))
+        actions = stats.select("yearweek", F.lit(f"error: {err}").alias("action"))
     report = stats.join(actions, "yearweek", "left")
     nxt = rt.next_week(as_of)
     extra = spark.createDataFrame(

@@ -13,12 +13,24 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class SnapshotStore:
     """A folder of table segments plus a log of published layouts."""
 
@@ -30,36 +42,39 @@ class SnapshotStore:
     def published_path(self) -> str:
         return f"{self.root}/_published"
 
+    def _newest(self) -> tuple[int, dict[str, list[str]]]:
+        """Number and layout of the newest published snapshot; 0 and no tables before the first."""
+        log = read_written(self.spark, self.published_path)
+        row = log.agg(F.max(F.struct("snapshot_id", "layout"))).first()[0] if log else None
+        return (row["snapshot_id"], json.loads(row["layout"])) if row else (0, {})
+
     def current(self) -> dict[str, list[str]]:
         """Layout of the newest published snapshot: table -> segment folders."""
-        try:
-            log = self.spark.read.parquet(self.published_path)
-        except Exception:
-            return {}
-        row = log.agg(F.max(F.struct("snapshot_id", "layout"))).first()[0]
-        return json.loads(row["layout"]) if row else {}
+        return self._newest()[1]
 
     def publish(
         self,
         tables: dict[str, DataFrame],
         run_time: datetime,
-        append: bool = False,
-    ) -> str:
-        """Write ``tables`` as new segments and publish; returns the snapshot id.
+        append: bool | Collection[str] = False,
+    ) -> int:
+        """Write ``tables`` as new segments and publish; returns the snapshot's number.
 
-        With ``append`` each table keeps its published segments and gains the
-        new one; otherwise the new segment replaces them.  Tables not named
-        keep their published segments.
+        With ``append`` each table, or each of those it names, keeps its
+        published segments and gains the new one; otherwise the new segment
+        replaces them.  Tables not named keep their published segments.
+        Snapshots are numbered upwards from 1, one writer at a time.
         """
-        sid = f"{run_time:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-        layout = self.current()
+        last, layout = self._newest()
+        sid = last + 1
+        added = tables if append is True else append or ()
         for name, df in tables.items():
-            path = f"{self.root}/segments/{name}/{sid}"
+            path = f"{self.root}/segments/{name}/{sid:08d}-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(path)
-            layout[name] = (layout.get(name, []) if append else []) + [path]
+            layout[name] = (layout.get(name, []) if name in added else []) + [path]
         pointer = self.spark.createDataFrame(
             [(sid, run_time, json.dumps(layout, sort_keys=True))],
-            "snapshot_id string, published_at timestamp_ntz, layout string",
+            "snapshot_id long, published_at timestamp_ntz, layout string",
         )
         pointer.coalesce(1).write.mode("append").parquet(self.published_path)
         return sid

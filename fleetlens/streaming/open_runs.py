@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import ingest as ig
+from fleetlens.sources.snapshots import read_written
 from fleetlens.streaming.sinks import write_batch
 
 
@@ -31,20 +32,17 @@ def open_runs_stream(
 ):
     """Start the stream; ``runs`` is the check_runs table at the first start."""
     start_path = _start_id_path(out_path)
-    try:
-        spark.read.parquet(start_path).first()
-    except Exception:
+    if read_written(spark, start_path) is None:
         runs.agg(F.coalesce(F.max("check_unit_id"), F.lit(0)).cast("long").alias("top")).coalesce(1).write.parquet(
             start_path
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tops = spark.read.parquet(start_path).select("top")
-        try:
-            earlier = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
+        written = read_written(spark, out_path)
+        if written is not None:
+            earlier = written.filter(F.col("batch_id") < batch_id)
             tops = tops.unionByName(earlier.select(F.col("check_unit_id").alias("top")))
-        except Exception:
-            pass
         first_id = tops.agg((F.max("top") + 1).cast("long")).scalar()
         opened, rejected = ig.open_check_runs(batch, first_id)
         write_batch(opened, out_path, batch_id)

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import dense_ids, is_ipv4, iso_yearweek, port_int, strip_v4_mapped, trim_ws, week_name
@@ -49,3 +50,13 @@ def test_dense_ids_are_dense_and_ordered_across_partitions(spark):
     out = dense_ids(df, ["k"], "nid", start=41, partitions=5).collect()
     assert sorted(r.nid for r in out) == list(range(41, 41 + 997))
     assert all(r.nid - 41 == r.k for r in out)
+
+
+def test_dense_ids_stay_dense_when_rows_come_from_files(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 400_000, 1, 6).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("other")).write.parquet(path)
+    out = dense_ids(spark.read.parquet(path), ["k"], "nid", partitions=8)
+    got = out.agg(F.count("*"), F.count_distinct("nid"), F.min("nid"), F.max("nid")).first()
+    assert tuple(got) == (400_000, 400_000, 1, 400_000)
+    after = Window.partitionBy(F.floor(F.col("nid") / 1000)).orderBy("nid")
+    assert out.withColumn("before", F.lag("k").over(after)).where("before >= k").count() == 0
