@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import chunks, codepoints, id_fold
+from fleetlens.llm.samples import labelled_sample
 
 #: Labelled rows of each class, at most, that a model is fitted on.
 SAMPLE_PER_CLASS = 2_000
@@ -161,18 +162,10 @@ def train(texts: Sequence[str], quality: Sequence[int], prior: float, steps: int
     return LineQualityModel(weights, moves, float(slope), float(offset))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> LineQualityModel:
-    """Fit on a bounded sample: the ``per_class`` rows of each label that come first by a hash of the text."""
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    )
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    order = (F.xxhash64("text"), "text")
-    sample = [rows.where(F.col("label") == c).orderBy(*order).limit(per_class).toPandas() for c in sorted(counts)]
-    if not sample:
-        return train([], [], 0.5)
-    drawn = pd.concat(sample, ignore_index=True)
-    return train(drawn["text"].tolist(), drawn["label"].tolist(), counts.get(1, 0) / sum(counts.values()))
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> LineQualityModel:
+    """Fit on at most ``per_class`` documents of each class."""
+    sample, prior = labelled_sample(docs, labels, label, per_class)
+    return train(sample["text"].tolist(), sample["label"].tolist(), prior)
 
 
 def score_quality(docs: DataFrame, model: LineQualityModel, text: str = "text", into: str = "score") -> DataFrame:
@@ -197,7 +190,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = id_fold("doc_id", 5) == 0
-    model = fit(docs.join(labels.where(~held_out).select("doc_id", "quality"), "doc_id").select("text", "quality"))
+    model = fit(docs, labels.where(~held_out))
     return score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
