@@ -135,7 +135,7 @@ def edit_outcomes(requests: DataFrame, boards: DataFrame) -> DataFrame:
     outcome = (
         F.when(~(present("title") & present("content")), "missing")
         .when(F.col("_owner").isNull(), "not_found")
-        .when(F.col("caller") != F.col("_owner"), "forbidden")
+        .when(~F.col("caller").eqNullSafe(F.col("_owner")), "forbidden")
         .otherwise("ok")
     )
     return j.withColumn("outcome", outcome).drop("_owner")
@@ -202,7 +202,6 @@ def add_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """
     ok = requests.filter(
         F.col("board_id").isNotNull() & (F.col("board_id") != 0) & present("userid") & present("content")
-        & (F.col("userid") != "0") & (F.col("content") != "0")
     )
     ided = dense_ids(ok, ["request"], "reply_id", start=next_id(replies, "reply_id"))
     return ided.withColumn(

@@ -7,8 +7,9 @@ of requests, so a whole batch of sign-ups, edits or approvals is one job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import ci_key, strip_v4_mapped
@@ -214,8 +215,8 @@ def account_eligibility(requests: DataFrame, members: DataFrame, builtin: DataFr
 def register_members(requests: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Self sign-up: validate, lower-case id and email, first claim wins; pending status.
 
-    ``requests`` has userid, email, name, password, client_ip and an order
-    column ``seq``.  Returns (accepted members, rejected requests with reason).
+    ``requests`` has userid, email, name, password, the ``password_hash`` to
+    store, client_ip and an order column ``seq``.  Returns (accepted members, rejected requests with reason).
     """
     r = requests.withColumn("error_code", validation_error(F.col("userid"), F.col("email"), None, F.col("password")))
     complete = present("userid") & present("email") & present("name") & present("password")
@@ -238,6 +239,7 @@ def register_members(requests: DataFrame, members: DataFrame) -> tuple[DataFrame
         F.lower("userid").alias("userid"),
         F.lower("email").alias("email"),
         "name",
+        F.col("password_hash").alias("password"),
         F.lit("A").alias("status_cd"),
         F.lit(False).alias("isAdmin"),
         ip.alias("user_pc_ip"),
@@ -267,14 +269,10 @@ def update_members(requests: DataFrame, members: DataFrame, as_of) -> DataFrame:
 
 def apply_member_updates(members: DataFrame, updates: DataFrame) -> DataFrame:
     """Members with the edits of ``update_members`` applied."""
-    u = updates.select("userid", F.col("name").alias("_n"), F.col("email").alias("_e"), F.col("updatedAt").alias("_u"))
-    j = members.join(u, "userid", "left")
-    return j.select(
-        *[
-            F.coalesce(F.col(f"_{c[0]}"), F.col(c)).alias(c) if c in ("name", "email") else
-            (F.coalesce(F.col("_u"), F.col(c)).alias(c) if c == "updatedAt" else F.col(c))
-            for c in members.columns
-        ]
+    changed = ("name", "email", "updatedAt")
+    edits = updates.select("userid", F.struct(*changed).alias("_edit"))
+    return members.join(edits, "userid", "left").select(
+        *[F.coalesce(F.col(f"_edit.{c}"), F.col(c)).alias(c) if c in changed else F.col(c) for c in members.columns]
     )
 
 
@@ -293,10 +291,76 @@ def delete_members(ids: DataFrame, members: DataFrame) -> DataFrame:
     return members.join(ids.select("userid").distinct(), "userid", "left_anti")
 
 
-def replace_credentials(members: DataFrame, new_hash: Column, skip_admins: bool = True) -> DataFrame:
-    """Reset password hashes to ``new_hash`` (admins keep theirs when ``skip_admins``)."""
-    keep = F.coalesce(F.col("isAdmin"), F.lit(False)) if skip_admins else F.lit(False)
-    return members.withColumn("password", F.when(keep, F.col("password")).otherwise(new_hash))
+def replace_credentials(members: DataFrame, new_hash: Column, requests: DataFrame | None = None) -> DataFrame:
+    """Reset password hashes to ``new_hash``; administrators keep theirs.
+
+    ``requests`` (userid) limits the reset to the members it names, ignoring
+    case and trailing spaces; without it every member is reset.
+    """
+    reset = ~F.coalesce(F.col("isAdmin"), F.lit(False))
+    rows = members
+    if requests is not None:
+        named = requests.select(ci_key("userid").alias("_uk")).distinct().withColumn("_named", F.lit(True))
+        rows = members.withColumn("_uk", ci_key("userid")).join(named, "_uk", "left")
+        reset = reset & F.coalesce(F.col("_named"), F.lit(False))
+    return rows.withColumn("password", F.when(reset, new_hash).otherwise(F.col("password"))).select(*members.columns)
+
+
+def admin_outcomes(requests: DataFrame, members: DataFrame) -> DataFrame:
+    """What each administrator's request does, taken in ``seq`` order.
+
+    ``requests`` has seq, caller, userid, action ('edit' or 'reset'), name
+    and isAdmin, and may carry more columns.  One row per request and member
+    it names (ignoring case and trailing spaces), with the stored userid, the
+    member's name and isAdmin after the request, and the outcome:
+    'forbidden' when the caller was no administrator before the batch,
+    'failed' for an edit without a name, 'not_found' for a reset of a member
+    who is an administrator by then, else 'done'.
+
+    Whether an edit is done depends on no other request, so the state at any
+    request is the last done edit before it: one running window per member.
+    """
+    admins = members.filter("isAdmin").select(ci_key("userid").alias("_caller")).distinct().withColumn("_allowed", F.lit(True))
+    targets = members.select(
+        ci_key("userid").alias("_target"), F.col("userid").alias("_id"), F.struct("name", "isAdmin").alias("_stored")
+    )
+    edit = F.col("action") == "edit"
+    allowed = F.coalesce(F.col("_allowed"), F.lit(False))
+    up_to_now = Window.partitionBy("_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    named = (
+        requests.withColumn("_caller", ci_key("caller"))
+        .withColumn("_target", ci_key("userid"))
+        .join(admins, "_caller", "left")
+        .join(targets, "_target")
+        .withColumn("_edit", F.when(allowed & edit & F.col("name").isNotNull(), F.struct("name", "isAdmin")))
+        .withColumn("_now", F.coalesce(F.last("_edit", ignorenulls=True).over(up_to_now), F.col("_stored")))
+    )
+    outcome = (
+        F.when(~allowed, "forbidden")
+        .when(edit & F.col("name").isNull(), "failed")
+        .when(~edit & F.coalesce(F.col("_now.isAdmin"), F.lit(False)), "not_found")
+        .otherwise("done")
+    )
+    replaced = {"userid": F.col("_id"), "name": F.col("_now.name"), "isAdmin": F.col("_now.isAdmin")}
+    return named.withColumn("outcome", outcome).select(
+        *[replaced.get(c, F.col(c)).alias(c) for c in requests.columns], "outcome"
+    )
+
+
+def apply_admin_requests(outcomes: DataFrame, members: DataFrame, initial_hash: str, run_time: datetime) -> DataFrame:
+    """Members after the done requests of ``admin_outcomes``; a reset leaves ``updatedAt`` alone."""
+    done = outcomes.filter(F.col("outcome") == "done").groupBy("userid").agg(
+        F.max(F.when(F.col("action") == "edit", F.struct("seq", "name", "isAdmin"))).alias("_edit"),
+        F.bool_or(F.col("action") == "reset").alias("_reset"),
+    )
+    stamp = F.when(F.col("_edit").isNotNull(), F.lit(run_time).cast("timestamp_ntz"))
+    changed = {
+        "name": F.coalesce(F.col("_edit.name"), F.col("name")),
+        "isAdmin": F.coalesce(F.col("_edit.isAdmin"), F.col("isAdmin")),
+        "password": F.when(F.col("_reset"), F.lit(initial_hash)).otherwise(F.col("password")),
+        "updatedAt": F.coalesce(stamp, F.col("updatedAt")),
+    }
+    return members.join(done, "userid", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in members.columns])
 
 
 def member_list(members: DataFrame) -> DataFrame:

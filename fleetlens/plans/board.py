@@ -1,11 +1,18 @@
-"""Bulletin-board jobs over the board tables."""
+"""Bulletin-board jobs: listings, and changes that publish the new tables in a snapshot store."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.functions.ids import dense_ids
 from fleetlens.operators import board as bd
-from fleetlens.sources.tables import read_table
+from fleetlens.operators.quality import next_id
+from fleetlens.session import ensure_checkpoint_dir
+from fleetlens.sources.snapshots import SnapshotStore
+from fleetlens.sources.tables import read_table, table_rows
 
 
 def post_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +46,7 @@ def uploads_of(files: DataFrame) -> DataFrame:
         files["origin_filename"].alias("name"),
         files["file_type"].alias("type"),
         files["file_size"].alias("size"),
+        "filename",
     )
 
 
@@ -48,6 +56,92 @@ def screen_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("file_id", "reject_reason", "request_ok", "repaired_name", "ext")
 
 
+def _stamped(rows: DataFrame, table: str, run_time: datetime) -> DataFrame:
+    return table_rows(rows.withColumn("createdAt", F.lit(run_time).cast("timestamp_ntz")), table)
+
+
+def create_posts(store: SnapshotStore, requests: DataFrame, uploads: DataFrame, run_time: datetime) -> DataFrame:
+    """Append requested posts with their attachments; one bad attachment rejects its whole request.
+
+    Returns the accepted requests with ``new_board_id`` and ``file_count``.
+    """
+    boards, files = store.read("boards"), store.read("board_files")
+    accepted, attached = bd.create_posts(requests, bd.screen_attachments(uploads), boards)
+    new_files = attached.select(
+        F.col("new_board_id").alias("board_id"),
+        "filename",
+        F.col("repaired_name").alias("origin_filename"),
+        F.col("size").alias("file_size"),
+        F.col("type").alias("file_type"),
+        "upload_order",
+    )
+    numbered = dense_ids(new_files, ["board_id", "upload_order"], "file_id", start=next_id(files, "file_id"))
+    posts = accepted.select(F.col("new_board_id").alias("board_id"), "title", "content", "userid")
+    store.publish(
+        {"boards": _stamped(posts, "boards", run_time), "board_files": _stamped(numbered, "board_files", run_time)},
+        run_time,
+        append=True,
+    )
+    counts = store.read_added("board_files").groupBy(F.col("board_id").alias("new_board_id")).agg(F.count(F.lit(1)).alias("_n"))
+    return accepted.join(counts, "new_board_id", "left").select(
+        *accepted.columns, F.coalesce("_n", F.lit(0)).cast("long").alias("file_count")
+    )
+
+
+def edit_posts(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Apply the edits that posts' authors request, the last one per post; returns the outcome of each."""
+    ensure_checkpoint_dir(store.spark)
+    boards = store.read("boards")
+    outcomes = bd.edit_outcomes(requests, boards).checkpoint()
+    store.publish({"boards": bd.apply_edits(outcomes, boards)}, run_time)
+    return outcomes.select("request", "outcome")
+
+
+def revise_attachments(store: SnapshotStore, edits: DataFrame, new_files: DataFrame, run_time: datetime) -> DataFrame:
+    """Remove and add attachments of edited posts; returns all attachments.
+
+    Stored files that no attachment names any more are listed in
+    ``removed_files``, for the job that deletes them.
+    """
+    files = store.read("board_files")
+    numbered = dense_ids(new_files, ["board_id", "seq"], "file_id", start=next_id(files, "file_id")).withColumn(
+        "createdAt", F.lit(run_time).cast("timestamp_ntz")
+    )
+    kept, removed = bd.revise_attachments(edits, numbered, files)
+    store.publish(
+        {"board_files": table_rows(kept, "board_files"), "removed_files": removed.select("filename")},
+        run_time,
+        append={"removed_files"},
+    )
+    return store.read("board_files")
+
+
+def delete_posts(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Delete posts and their attachments for their authors; returns the outcome of each request.
+
+    Replies stay.  Stored files to delete are listed in ``removed_files``.
+    """
+    ensure_checkpoint_dir(store.spark)
+    files = store.read("board_files")
+    outcome, boards, kept = bd.delete_posts(requests.checkpoint(), store.read("boards"), files)
+    removed = files.join(kept.select("file_id"), "file_id", "left_anti").select("filename")
+    store.publish({"boards": boards, "board_files": kept, "removed_files": removed}, run_time, append={"removed_files"})
+    return outcome
+
+
+def add_replies(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Append replies; returns the accepted requests with their new ``reply_id``."""
+    accepted = bd.add_replies(requests, store.read("board_replies"))
+    store.publish({"board_replies": _stamped(accepted, "board_replies", run_time)}, run_time, append=True)
+    return accepted
+
+
+def delete_replies(store: SnapshotStore, ids: DataFrame, run_time: datetime) -> DataFrame:
+    """Delete replies by id, leaving the answers to them; returns the remaining replies."""
+    store.publish({"board_replies": bd.delete_replies(ids, store.read("board_replies"))}, run_time)
+    return store.read("board_replies")
+
+
 # What post_list returns, stated in SQL over the board tables.
 POST_LIST_SQL = """
 SELECT b.board_id, b.title, b.content, b.userid, b.createdAt,

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import members as mem
-from fleetlens.session import run_dir
-from fleetlens.sources.snapshots import SnapshotStore
-from fleetlens.sources.tables import read_table
+from fleetlens.session import ensure_checkpoint_dir, run_dir
+from fleetlens.sources.snapshots import SnapshotStore, open_store
+from fleetlens.sources.tables import read_table, table_rows
 
 
 def member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,10 +23,66 @@ def pending_member_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mem.pending_member_count(read_table(spark, tables_dir, "members"))
 
 
-def import_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members the uploaded member sheets would insert."""
-    rows = mem.import_members(read_table(spark, tables_dir, "member_sheet"), read_table(spark, tables_dir, "members"))
-    return rows.drop("source_file", "row_no")
+def import_members(spark: SparkSession, tables_dir: str, initial_hash: str = "INITIAL") -> DataFrame:
+    """Insert the members of the uploaded member sheets; returns the rows inserted, without their password."""
+    run_time = datetime.now()
+    store = open_store(spark, tables_dir, "members")
+    new = mem.import_members(read_table(spark, tables_dir, "member_sheet"), store.read("members"))
+    _append_members(store, new.withColumn("password", F.lit(initial_hash)), run_time)
+    return store.read_added("members").select(
+        "userid", "name", "email", "isAdmin", "status_cd", "user_pc_ip", "reg_userid", "reg_pc_ip", "reg_method"
+    )
+
+
+def _append_members(store: SnapshotStore, new: DataFrame, run_time: datetime, **logs: DataFrame) -> None:
+    rows = table_rows(new.withColumn("createdAt", F.lit(run_time).cast("timestamp_ntz")), "members")
+    store.publish({"members": rows, **logs}, run_time, append=True)
+
+
+def register_members(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Append accepted sign-ups as pending members and log the others as ``rejected_sign_ups``; returns the new members."""
+    accepted, rejected = mem.register_members(requests, store.read("members"))
+    _append_members(store, accepted, run_time, rejected_sign_ups=rejected)
+    return store.read_added("members")
+
+
+def update_members(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Apply members' own edits of name and email; returns the members changed."""
+    ensure_checkpoint_dir(store.spark)
+    members = store.read("members")
+    edits = mem.update_members(requests, members, run_time).checkpoint()
+    store.publish({"members": mem.apply_member_updates(members, edits)}, run_time)
+    return edits
+
+
+def approve_members(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
+    """Activate requested pending members and log one of ``approval_notices`` for each; returns the notices."""
+    members, notices = mem.approve_members(requests, store.read("members"))
+    store.publish({"members": members, "approval_notices": notices}, run_time, append={"approval_notices"})
+    return store.read_added("approval_notices")
+
+
+def delete_members(store: SnapshotStore, ids: DataFrame, run_time: datetime) -> DataFrame:
+    """Delete members for good, leaving their posts; returns the remaining members."""
+    store.publish({"members": mem.delete_members(ids, store.read("members"))}, run_time)
+    return store.read("members")
+
+
+def replace_credentials(
+    store: SnapshotStore, new_hash: str, run_time: datetime, requests: DataFrame | None = None
+) -> DataFrame:
+    """Reset the password hash of the requested members, or of all, but for administrators; returns all members."""
+    store.publish({"members": mem.replace_credentials(store.read("members"), F.lit(new_hash), requests)}, run_time)
+    return store.read("members")
+
+
+def member_admin_requests(store: SnapshotStore, requests: DataFrame, initial_hash: str, run_time: datetime) -> DataFrame:
+    """Apply administrators' edits and password resets in order; returns the outcome of each."""
+    ensure_checkpoint_dir(store.spark)
+    members = store.read("members")
+    outcomes = mem.admin_outcomes(requests, members).checkpoint()
+    store.publish({"members": mem.apply_admin_requests(outcomes, members, initial_hash, run_time)}, run_time)
+    return outcomes
 
 
 def member_import(

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fleetlens.session import run_dir
+from fleetlens.sources.tables import table_path
+
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there; any other error is raised."""
@@ -72,15 +75,38 @@ class SnapshotStore:
             path = f"{self.root}/segments/{name}/{sid:08d}-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").parquet(path)
             layout[name] = (layout.get(name, []) if name in added else []) + [path]
+        self._point(sid, layout, run_time)
+        return sid
+
+    def adopt(self, folders: dict[str, str], run_time: datetime) -> int:
+        """Publish existing Parquet tables (name -> path) where they lie, without copying them."""
+        last, layout = self._newest()
+        self._point(last + 1, layout | {name: [path] for name, path in folders.items()}, run_time)
+        return last + 1
+
+    def _point(self, sid: int, layout: dict[str, list[str]], run_time: datetime) -> None:
         pointer = self.spark.createDataFrame(
             [(sid, run_time, json.dumps(layout, sort_keys=True))],
             "snapshot_id long, published_at timestamp_ntz, layout string",
         )
         pointer.coalesce(1).write.mode("append").parquet(self.published_path)
-        return sid
 
-    def read(self, table: str) -> DataFrame:
+    def _paths(self, table: str) -> list[str]:
         paths = self.current().get(table)
         if not paths:
             raise FileNotFoundError(f"table {table} is not published under {self.root}")
-        return self.spark.read.parquet(*paths)
+        return paths
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(*self._paths(table))
+
+    def read_added(self, table: str) -> DataFrame:
+        """The rows that the last publish of ``table`` wrote."""
+        return self.spark.read.parquet(self._paths(table)[-1])
+
+
+def open_store(spark: SparkSession, tables_dir: str, *tables: str) -> SnapshotStore:
+    """A new store whose first snapshot is the named tables of a folder, read where they lie."""
+    store = SnapshotStore(spark, run_dir(spark, "tables"))
+    store.adopt({name: table_path(tables_dir, name) for name in tables}, datetime.now())
+    return store

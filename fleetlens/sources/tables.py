@@ -8,7 +8,7 @@ pushdown apply.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.functions.text import port_int
@@ -62,6 +62,16 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(tables_dir, table))
 
 
+def table_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Rows with exactly the columns of a domain table; those they lack are NULL."""
+    return rows.select(
+        *[
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema_of(table)
+        ]
+    )
+
+
 def scan_table(spark: SparkSession, tables_dir: str, table: str = "check_results") -> DataFrame:
     """Read a table with its declared types; the check log's text port becomes an int."""
     df = read_table(spark, tables_dir, table)
@@ -77,9 +87,7 @@ def typed_check_log(log: DataFrame) -> DataFrame:
     return log
 
 
-__all__ = ["SCHEMAS", "SHEET_CELLS", "read_table", "scan_table", "schema_of", "table_path", "typed_check_log"]
-
-
+__all__ = ["SCHEMAS", "SHEET_CELLS", "read_table", "scan_table", "schema_of", "table_path", "table_rows", "typed_check_log"]
 
 
 # What scan_table returns for the check log, stated in SQL.
