@@ -146,7 +146,7 @@ def db_rows(runs: DataFrame, log: DataFrame, instances: DataFrame, servers: Data
     )
     i = instances.select(
         ci_key("db_instance_name").alias("_name"), "corp_id", "db_instance_type", "proc_id", "proc_detail"
-    ).filter(F.col("_name").isNotNull())
+    ).filter(F.col("_name").isNotNull()).distinct()
     s = servers.select("server_ip", "env_type", "role_type")
     return (
         r.join(res, "check_unit_id")

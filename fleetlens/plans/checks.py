@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,25 +23,42 @@ class Viewer:
 
 @dataclass
 class CheckTables:
-    runs: DataFrame
-    log: DataFrame
-    members: DataFrame
-    servers: DataFrame
-    ports: DataFrame
-    instances: DataFrame
+    """The tables behind the history reports; the inventory is built when a report first needs it."""
+
+    spark: SparkSession
+    tables_dir: str
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "CheckTables":
-        st = staging(spark, tables_dir)
-        ports = inv.derive_server_ports(st)
-        return cls(
-            runs=read_table(spark, tables_dir, "check_runs"),
-            log=read_table(spark, tables_dir, "check_results"),
-            members=read_table(spark, tables_dir, "members"),
-            servers=inv.derive_servers(st),
-            ports=ports,
-            instances=inv.derive_db_instances(st, ports),
-        )
+        return cls(spark, tables_dir)
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "check_runs")
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "check_results")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "members")
+
+    @cached_property
+    def _staged(self) -> DataFrame:
+        return staging(self.spark, self.tables_dir)
+
+    @cached_property
+    def servers(self) -> DataFrame:
+        return inv.derive_servers(self._staged)
+
+    @cached_property
+    def ports(self) -> DataFrame:
+        return inv.derive_server_ports(self._staged)
+
+    @cached_property
+    def instances(self) -> DataFrame:
+        return inv.derive_db_instances(self._staged, self.ports)
 
 
 def visible_runs(t: CheckTables, v: Viewer) -> DataFrame:

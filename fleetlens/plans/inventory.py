@@ -58,12 +58,13 @@ def staging_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows that break no constraint: the input of every derived table.
 
-    The result is checkpointed to the shared folder: the derived tables read
-    it several times, and the checkpoint cuts the cleaning plan so a lost
-    executor replays from there.
+    The cleaned rows are checkpointed to the shared folder before they are
+    checked, as the check reads them twice, and so is the result, which every
+    derived table reads: the sheet is cleaned once, and a lost executor
+    replays from there.
     """
     ensure_checkpoint_dir(spark)
-    staged = sheet.stage_inventory(_sheet(spark, tables_dir))
+    staged = sheet.stage_inventory(_sheet(spark, tables_dir)).checkpoint()
     return without_violations(staged, check_constraints(staged)).checkpoint()
 
 
