@@ -111,6 +111,27 @@ def screen_attachments(uploads: DataFrame) -> DataFrame:
     )
 
 
+def read_attachments(requests: DataFrame, files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Every requested attachment once, with its content, name and type.
+
+    ``outcome`` is 'no_attachment' when no attachment has the id, 'no_file'
+    when its stored file is missing, else 'ok'.  Without an original name the
+    stored one is given, without a type that of plain bytes.  Requests are
+    counted before contents join, so a popular file is read and sent once.
+    """
+    wanted = requests.groupBy("file_id").agg(F.count(F.lit(1)).alias("requests"))
+    stored = blobs.withColumn("_stored", F.lit(True))
+    known = files.select("file_id", "filename", "origin_filename", "file_type", F.lit(True).alias("_known"))
+    return wanted.join(known, "file_id", "left").join(stored, "filename", "left").select(
+        "file_id",
+        "requests",
+        F.when(F.col("_known").isNull(), "no_attachment").when(F.col("_stored").isNull(), "no_file").otherwise("ok").alias("outcome"),
+        F.when(present("origin_filename"), F.col("origin_filename")).otherwise(F.col("filename")).alias("name"),
+        F.when(present("file_type"), F.col("file_type")).when(F.col("_known"), "application/octet-stream").alias("type"),
+        "content",
+    )
+
+
 def create_posts(requests: DataFrame, screened: DataFrame, boards: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept requests (request, title, content, userid) with title, content and no bad file.
 

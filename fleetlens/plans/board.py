@@ -56,6 +56,11 @@ def screen_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select("file_id", "reject_reason", "request_ok", "repaired_name", "ext")
 
 
+def read_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content and metadata of every attachment that download requests ask for."""
+    return bd.read_attachments(*[read_table(spark, tables_dir, t) for t in ("download_requests", "board_files", "attachment_blobs")])
+
+
 def _stamped(rows: DataFrame, table: str, run_time: datetime) -> DataFrame:
     return table_rows(rows.withColumn("createdAt", F.lit(run_time).cast("timestamp_ntz")), table)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import members as mem
 from fleetlens.operators import sheet
+from fleetlens.operators.inventory_diff import snapshot_diff
 from fleetlens.operators.quality import check_constraints, without_violations
 from fleetlens.session import ensure_checkpoint_dir, run_dir
 from fleetlens.sources.snapshots import SnapshotStore
@@ -55,7 +56,7 @@ def staging_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_constraints(sheet.stage_inventory(_sheet(spark, tables_dir)))
 
 
-def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staging(spark: SparkSession, tables_dir: str, table: str = "inventory_sheet") -> DataFrame:
     """Staging rows that break no constraint: the input of every derived table.
 
     The cleaned rows are checkpointed to the shared folder before they are
@@ -64,7 +65,7 @@ def staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     replays from there.
     """
     ensure_checkpoint_dir(spark)
-    staged = sheet.stage_inventory(_sheet(spark, tables_dir)).checkpoint()
+    staged = sheet.stage_inventory(read_table(spark, tables_dir, table)).checkpoint()
     return without_violations(staged, check_constraints(staged)).checkpoint()
 
 
@@ -136,6 +137,21 @@ def rebuild_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_inventory(staging(spark, tables_dir), store, datetime.now())
 
 
+def inventory_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next inventory sheet would change in the published tables, for review.
+
+    The next tables are written but not published; readers keep the current ones.
+    """
+    store = SnapshotStore(spark, run_dir(spark, "inventory"))
+    run_time = datetime.now()
+    store.publish(derived_tables(staging(spark, tables_dir), run_time), run_time)
+    prepared = store.prepare(derived_tables(staging(spark, tables_dir, "inventory_sheet_next"), run_time))
+    return snapshot_diff(
+        {name: store.read(name) for name in INVENTORY_TABLES},
+        {name: spark.read.parquet(path) for name, path in prepared.items()},
+    )
+
+
 def upload_audit(inventory_sheet: DataFrame, member_sheet: DataFrame, members: DataFrame) -> DataFrame:
     """One audit row per uploaded file: uploader, address, kind and rows loaded.
 

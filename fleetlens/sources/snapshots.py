@@ -78,6 +78,14 @@ class SnapshotStore:
         self._point(sid, layout, run_time)
         return sid
 
+    def prepare(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write tables without switching readers to them; ``adopt`` publishes the paths returned."""
+        folder = f"{self.root}/prepared/{uuid.uuid4().hex}"
+        paths = {name: f"{folder}/{name}" for name in tables}
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(paths[name])
+        return paths
+
     def adopt(self, folders: dict[str, str], run_time: datetime) -> int:
         """Publish existing Parquet tables (name -> path) where they lie, without copying them."""
         last, layout = self._newest()

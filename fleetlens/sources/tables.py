@@ -41,10 +41,13 @@ SCHEMAS: dict[str, str] = {
     "common_codes": "group_code string, code string, label string, use_yn string, category string, "
     "attributes string",
     "code_events": "seq long, ts timestamp_ntz, email string, action string, code string",
+    "attachment_blobs": "filename string, content binary",
+    "download_requests": "request_id long, file_id long, userid string, requested_at timestamp_ntz",
     "probe_outcomes": "probe_id long, host string, port int, probe_kind string, tcp_status string, "
     "db_connected boolean, version string, error string, probed_at timestamp_ntz",
 }
 
+SCHEMAS["inventory_sheet_next"] = SCHEMAS["inventory_sheet"]
 SHEET_CELLS = [c.strip() for c in _SHEET_CELLS.split(",")]
 
 

@@ -71,3 +71,18 @@ def test_add_replies_parent_rules(spark):
     )
     out = [(r.request, r.reply_id, r.parent_id) for r in bd.add_replies(req, replies).orderBy("request").collect()]
     assert out == [(1, 13, None), (2, 14, None), (3, 15, 10)]
+
+
+def test_attachments_are_read_once_with_fallbacks(spark):
+    # Made-up attachments and download requests.
+    files = spark.createDataFrame(
+        [(1, "s1", "", None), (2, "s2", "report.txt", "text/plain")], "file_id long, filename string, origin_filename string, file_type string"
+    )
+    blobs = spark.createDataFrame([("s1", bytearray(b""))], "filename string, content binary")
+    requests = spark.createDataFrame([(1,), (1,), (2,), (3,)], "file_id long")
+    got = {r.file_id: tuple(r)[1:] for r in bd.read_attachments(requests, files, blobs).collect()}
+    assert got == {
+        1: (2, "ok", "s1", "application/octet-stream", b""),
+        2: (1, "no_file", "report.txt", "text/plain", None),
+        3: (1, "no_attachment", None, None, None),
+    }
