@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.ids import dense_ids
 from fleetlens.operators import board as bd
 from fleetlens.operators.quality import next_id
+from fleetlens.operators.reply_threads import reply_threads as arrange_threads
 from fleetlens.session import ensure_checkpoint_dir
 from fleetlens.sources.snapshots import SnapshotStore
 from fleetlens.sources.tables import read_table, table_rows
@@ -36,6 +37,12 @@ def reply_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.reply_list(boards.select("board_id"), read_table(spark, tables_dir, "board_replies"))
 
 
+def reply_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply's thread, depth and place in reading order."""
+    ensure_checkpoint_dir(spark)
+    return arrange_threads(read_table(spark, tables_dir, "board_replies"))
+
+
 def uploads_of(files: DataFrame) -> DataFrame:
     """Stored attachment rows seen as uploads: request = post, seq = upload order."""
     return files.select(
