@@ -2,8 +2,9 @@
 
 State per address (matched exactly) is its pending code.  An 'issue' sets
 it; a 'verify' succeeds when it equals the pending code, which a success
-clears.  Events of one address are applied in ``seq`` order inside each
-micro-batch; Spark keeps the state between batches and in the checkpoint.
+clears; addresses without a pending code take no state.  Events of one
+address are applied in ``seq`` order inside each micro-batch; Spark keeps the
+state between batches and in the checkpoint.
 """
 
 from __future__ import annotations
@@ -39,7 +40,10 @@ def apply_code_events(
             out_seq.append(int(seq))
             out_code.append(code)
             out_ok.append(ok)
-    state.update((pending,))
+    if pending is not None:
+        state.update((pending,))
+    elif state.exists:
+        state.remove()
     yield pd.DataFrame({"seq": out_seq, "email": [email] * len(out_seq), "code": out_code, "verified": out_ok})
 
 
