@@ -10,6 +10,8 @@ dimensions are small and AQE broadcasts them after measuring them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,20 +45,22 @@ def visible_runs(runs: DataFrame, members: DataFrame, userid: str, client_ip: st
     return runs.join(ips, F.rtrim(runs["pc_ip"]) == ips["ip"], "left_semi")
 
 
-def all_viewer_runs(runs: DataFrame, members: DataFrame) -> DataFrame:
-    """(userid, run columns) for every member with a registered address.
+def member_addresses(members: DataFrame) -> DataFrame:
+    """(userid, viewer_ip): the stored address and the one without ``::ffff:``, no trailing spaces."""
+    both = F.array_distinct(F.array(F.rtrim("user_pc_ip"), F.rtrim(strip_v4_mapped("user_pc_ip"))))
+    return members.filter(F.col("user_pc_ip").isNotNull()).select("userid", F.explode(both).alias("viewer_ip"))
+
+
+def for_every_viewer(runs: DataFrame, members: DataFrame, history: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``history`` of the runs that members may see, with a ``userid`` for each who sees a row.
 
-    A member sees runs whose address equals the stored one or the stored one
-    without ``::ffff:``, ignoring trailing spaces; members sharing an
-    address each get the runs.
+    Runs meet their results and the inventory once; members join last, so
+    that an address shared by many members doesn't multiply that work.
     """
-    addr = members.filter(F.col("user_pc_ip").isNotNull()).select(
-        "userid",
-        F.explode(
-            F.array_distinct(F.array(F.rtrim("user_pc_ip"), F.rtrim(strip_v4_mapped("user_pc_ip"))))
-        ).alias("_ip"),
-    ).distinct()
-    return runs.join(addr, F.rtrim(runs["pc_ip"]) == addr["_ip"]).select("userid", *RUN_COLUMNS).distinct()
+    viewers = member_addresses(members)
+    seen = runs.withColumn("viewer_ip", F.rtrim("pc_ip")).join(viewers, "viewer_ip", "left_semi")
+    rows = history(seen)
+    return rows.join(viewers, "viewer_ip").select("userid", *[c for c in rows.columns if c != "viewer_ip"])
 
 
 TELNET_COLUMNS = (
@@ -83,7 +87,7 @@ def telnet_rows(runs: DataFrame, log: DataFrame, ports: DataFrame, servers: Data
     """TELNET results of the given runs with server and endpoint details.
 
     Results whose endpoint is not in the inventory drop out; extra run
-    columns (such as a viewer's userid) are carried along.
+    columns (such as a viewer's address) are carried along.
     """
     extra = [c for c in runs.columns if c not in RUN_COLUMNS]
     r = runs.filter(_method_is(TELNET)).select(*extra, "check_unit_id", "yyyymmdd", "hhmmss")

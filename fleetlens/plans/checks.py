@@ -102,10 +102,11 @@ def db_check_history_report(t: CheckTables, v: Viewer, day: str) -> tuple[DataFr
 def telnet_history_all_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TELNET history of every member with a registered address, over every day."""
     t = CheckTables.load(spark, tables_dir)
-    return ck.telnet_rows(ck.all_viewer_runs(t.runs, t.members), t.log, t.ports, t.servers)
+    return ck.for_every_viewer(t.runs, t.members, lambda runs: ck.telnet_rows(runs, t.log, t.ports, t.servers))
 
 
 def db_check_history_all_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DB_CONN history of every member with a registered address, over every day, distinct per member."""
     t = CheckTables.load(spark, tables_dir)
-    return ck.db_rows(ck.all_viewer_runs(t.runs, t.members), t.log, t.instances, t.servers)
+    rows = ck.for_every_viewer(t.runs, t.members, lambda runs: ck.db_rows(runs, t.log, t.instances, t.servers))
+    return rows.distinct()  # a member with two forms of an address may see equal rows from both

@@ -73,6 +73,6 @@ def test_report_rows(spark):
 
 def test_all_viewers_match_single_viewer(spark):
     runs, log, members, servers, ports, _ = _tables(spark)
-    allv = ck.telnet_rows(ck.all_viewer_runs(runs, members), log, ports, servers)
+    allv = ck.for_every_viewer(runs, members, lambda own: ck.telnet_rows(own, log, ports, servers))
     one = ck.telnet_rows(ck.visible_runs(runs, members, "viewer", "172.16.0.1"), log, ports, servers)
     assert sorted(allv.drop("userid").collect()) == sorted(one.collect())
