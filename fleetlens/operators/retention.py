@@ -26,8 +26,13 @@ def bucket_by_week(log: DataFrame) -> DataFrame:
 
 
 def create_weekly_log(spark: SparkSession, table: str, log: DataFrame) -> None:
-    """Write the log as a new catalog table partitioned by yearweek."""
-    bucket_by_week(log).drop("week_name", "bound").write.partitionBy("yearweek").saveAsTable(table)
+    """Write the log as a new catalog table partitioned by yearweek.
+
+    Rows are first brought together by week, large weeks over several tasks,
+    so that a week takes a few files and not one from every task.
+    """
+    by_week = bucket_by_week(log).drop("week_name", "bound").hint("rebalance", "yearweek")
+    by_week.write.partitionBy("yearweek").saveAsTable(table)
 
 
 def week_stats(stored: DataFrame) -> DataFrame:
