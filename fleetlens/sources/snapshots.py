@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,10 @@ from fleetlens.session import run_dir
 from fleetlens.sources.tables import table_path
 
 
+#: Folder prefix that lets Spark read the segments of a partitioned table together.
+SEGMENT = "segment="
+
+
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing has been written there; any other error is raised."""
     try:
@@ -60,6 +64,7 @@ class SnapshotStore:
         tables: dict[str, DataFrame],
         run_time: datetime,
         append: bool | Collection[str] = False,
+        partition_by: Mapping[str, str] | None = None,
     ) -> int:
         """Write ``tables`` as new segments and publish; returns the snapshot's number.
 
@@ -67,14 +72,19 @@ class SnapshotStore:
         published segments and gains the new one; otherwise the new segment
         replaces them.  Tables not named keep their published segments.
         Snapshots are numbered upwards from 1, one writer at a time.
+
+        ``partition_by`` names a table's partition column.  A batch without
+        rows adds no segment to such a table.
         """
         last, layout = self._newest()
         sid = last + 1
         added = tables if append is True else append or ()
         for name, df in tables.items():
-            path = f"{self.root}/segments/{name}/{sid:08d}-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
-            layout[name] = (layout.get(name, []) if name in added else []) + [path]
+            column = (partition_by or {}).get(name)
+            path = f"{self.root}/segments/{name}/{SEGMENT if column else ''}{sid:08d}-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").partitionBy(*[column] if column else []).parquet(path)
+            kept = layout.get(name, []) if name in added else []
+            layout[name] = kept if column and read_written(self.spark, path) is None else [*kept, path]
         self._point(sid, layout, run_time)
         return sid
 
@@ -106,7 +116,10 @@ class SnapshotStore:
         return paths
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(*self._paths(table))
+        paths, base = self._paths(table), f"{self.root}/segments/{table}"
+        if paths[0].startswith(f"{base}/{SEGMENT}"):
+            return self.spark.read.option("basePath", base).parquet(*paths).drop(SEGMENT.rstrip("="))
+        return self.spark.read.parquet(*paths)
 
     def read_added(self, table: str) -> DataFrame:
         """The rows that the last publish of ``table`` wrote."""
