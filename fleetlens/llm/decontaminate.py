@@ -1,9 +1,9 @@
 """Finds passages of benchmark items in training documents.
 
-Rare runs of words, counted over all documents, seed the comparison: of each
-item's runs, those that no more documents hold than the item's middle one.
-So an item that leaked into many documents keeps its seeds. A local alignment
-at the seeds then finds edited and paraphrased copies as well as exact ones.
+Runs of words that a document shares with an item seed the comparison. A local
+alignment at the seeds then finds edited and paraphrased copies as well as
+exact ones. All of an item's runs are seeds, however many documents hold them:
+an edited copy may have kept none but the common ones.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,31 +45,6 @@ def _pieces(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tupl
         yield block
 
 
-def _keep_rare(index: PassageIndex, docs: DataFrame, text: str) -> None:
-    """Drop seeds that more documents hold than the middle seed of their passage."""
-    held = docs.sparkSession.sparkContext.broadcast(index)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(held.value.seeds), np.int64)
-        for batch in batches:
-            total += held.value.seed_counts(batch.column(0).to_pylist())
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["seed", "docs"])
-
-    counted = docs.where(F.col(text).isNotNull()).select(text).mapInArrow(count, "seed long, docs long").groupBy("seed").agg(F.sum("docs").alias("docs"))
-    frequency = np.zeros(len(index.seeds), np.int64)
-    for row in counted.collect():  # no more rows than seeds in the index
-        frequency[row["seed"]] = row["docs"]
-    own = frequency[index.entry_seeds()]
-    order = np.lexsort((own, index.passage))
-    first = np.searchsorted(index.passage[order], np.arange(len(index.sizes)))
-    count_ = np.bincount(index.passage, minlength=len(index.sizes))
-    middle = np.zeros(len(index.sizes), np.int64)
-    some = count_ > 0
-    middle[some] = own[order][(first + count_ // 2)[some]]
-    index.keep(own <= middle[index.passage])
-
-
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -92,7 +66,6 @@ def find_leaks(
     parts = []
     for block in _pieces(benchmark, item_id, item_text):
         index = PassageIndex([piece for _, piece in block], SEED_WORDS)
-        _keep_rare(index, docs, text)
         held = docs.sparkSession.sparkContext.broadcast((index, pa.array([item for item, _ in block])))
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:

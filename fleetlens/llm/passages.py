@@ -123,10 +123,6 @@ class PassageIndex:
         self.passage, self.place = self.passage[order], self.place[order]
         self.seeds, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
 
-    def entry_seeds(self) -> np.ndarray:
-        """The number of the seed that each entry belongs to."""
-        return np.repeat(np.arange(len(self.seeds)), self.count)
-
     def keep(self, entries: np.ndarray) -> None:
         """Leave only the marked entries in the index."""
         keys = np.repeat(self.seeds, self.count)[entries]
@@ -148,15 +144,6 @@ class PassageIndex:
         hit = self.seeds[seed] == keys
         return ids, np.cumsum(sizes) - sizes, at[hit], seed[hit]
 
-    def seed_counts(self, texts: Sequence[str]) -> np.ndarray:
-        """In how many of the texts each seed occurs."""
-        total = np.zeros(len(self.seeds), np.int64)
-        for run in chunks(texts):
-            _, starts, at, seed = self.lookup(run)
-            pairs = np.unique((np.searchsorted(starts, at, side="right") << 32) | seed)
-            total += np.bincount(pairs & 0xFFFFFFFF, minlength=len(total))
-        return total
-
     def find(self, texts: Sequence[str], coverage: float, seeds: int = 1) -> Iterator[Found]:
         """The best copy of each passage in each text that holds ``coverage`` of its words and at least ``seeds`` seeds."""
         done = 0

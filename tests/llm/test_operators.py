@@ -120,6 +120,15 @@ def test_leaks_are_found_when_edited_and_clean_texts_left_alone(spark, odd_docs,
     assert decontaminate.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("others", [0, 1, 5])
+def test_copies_with_every_fifth_word_changed_are_found_beside_exact_ones(spark, others):
+    item = [f"w{k}" for k in range(40)]
+    edited = [w if k % 5 else f"other{k}" for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(0, " ".join(edited)), *((k, " ".join(item)) for k in range(1, others + 1))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs, bench).collect()} == set(range(others + 1))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
