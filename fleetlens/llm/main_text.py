@@ -4,7 +4,8 @@ Every block of text passes points to the elements around it, for its length
 and its commas, less what links make up of it; nearer elements get more. The
 element with the most points holds the article. Siblings that score well or
 read like prose belong to it too. Elements that never hold an article's text,
-such as menus, forms and adverts, are left out before.
+such as menus and adverts, are left out before. Forms and elements that only a
+word of their class, id or role speaks against stay if the article is in them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ SKIPPED_WORDS = frozenset(
     "newsletter subscribe subscription signup login share sharing social related recommended comment comments reply replies "
     "respond disqus pagination pager toolbar widget search complementary contentinfo".split()
 )
+#: Of these, words for what readers wrote, which may be longer than the article.
+REPLY_WORDS = frozenset("comment comments reply replies respond disqus".split())
+#: Before a skipped word, these tell of the page around it: "has-sidebar" is no sidebar.
+STATE_WORDS = frozenset("has have no with without".split())
 #: Elements that end a line of text.
 BLOCK_TAGS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main "
@@ -50,30 +55,47 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
+_HOLDERS = ("body", "html", "article", "main")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
 class _Node:
-    __slots__ = ("linked", "parent", "points", "skipped", "tag", "text")
+    __slots__ = ("linked", "names", "parent", "points", "skipped", "tag", "text")
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: _Node | None, attributes: str = ""):
+        self.tag, self.parent = tag, parent
+        self.names = _skipped_names(attributes) if attributes else frozenset()
+        hidden = bool(attributes) and tag not in _HOLDERS and bool(_HIDDEN.search(attributes))
+        self.skipped = hidden or tag in SKIPPED_TAGS and tag != "form" or parent is not None and parent.skipped
         self.points = TAG_POINTS.get(tag, 0.0)
         self.text = self.linked = 0
 
+    @property
+    def doubtful(self) -> bool:
+        """Whether the element is left out unless the article is in it."""
+        return self.tag == "form" or bool(self.names) and self.tag not in _HOLDERS
+
+    def upwards(self) -> Iterator[_Node]:
+        node: _Node | None = self
+        while node:
+            yield node
+            node = node.parent
 
-def _unwanted(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED_TAGS:
-        return True
-    if not attributes or tag in ("body", "html", "article", "main"):
-        return False
-    words = {w for value in _NAMED.findall(attributes) for w in _WORD.findall(value.lower())}
-    return bool(words & SKIPPED_WORDS) or bool(_HIDDEN.search(attributes))
+
+def _skipped_names(attributes: str) -> frozenset[str]:
+    """Words of the class, id and role that name an element without text of the article."""
+    found = set()
+    for value in _NAMED.findall(attributes):
+        for name in value.lower().split():
+            words = _WORD.findall(name)
+            if words and words[0] not in STATE_WORDS:
+                found.update(words)
+    return SKIPPED_WORDS & found
 
 
 def _blocks(page: str) -> Iterator[tuple[_Node, str, int]]:
-    """Blocks of wanted text in page order: the element around each, its text, and its characters in links."""
-    node = _Node("html", None, False)
+    """Blocks of text in page order: the element around each, its text, and its characters in links."""
+    node = _Node("html", None)
     parts: list[str] = []
     linked = links = 0
     owner = node
@@ -120,7 +142,7 @@ def _blocks(page: str) -> Iterator[tuple[_Node, str, int]]:
                 found = found.parent
             if found.tag in ended and found.parent:
                 node = found.parent
-            node = _Node(tag, node, node.skipped or _unwanted(tag, token[4]))
+            node = _Node(tag, node, token[4])
         links = 0
         owner = node
         while owner.parent and owner.tag not in BLOCK_TAGS and owner.tag not in SKIPPED_TAGS:
@@ -130,9 +152,35 @@ def _blocks(page: str) -> Iterator[tuple[_Node, str, int]]:
     yield from flush()
 
 
+def _article_blocks(page: str) -> list[tuple[_Node, str, int]]:
+    """The page's blocks without those in doubtful elements that the article isn't in."""
+    blocks = list(_blocks(page))
+    plain: dict[_Node, int] = {}
+    outside = total = 0
+    for owner, text, linked in blocks:
+        size, free = len(text) - linked, True
+        for node in owner.upwards():
+            plain[node] = plain.get(node, 0) + size
+            free = free and not node.doubtful
+        total += size
+        outside += size if free else 0
+    doubtful = {node for node in plain if node.doubtful}
+    if not doubtful:
+        return blocks
+    holders = [n for n in plain if n.tag == "main"] or [n for n in plain if n.tag == "article" and not n.names]
+    if not any(doubtful.isdisjoint(n.upwards()) for n in holders):
+        article = max(holders, key=plain.__getitem__, default=None)
+        # Small articles beside a longer text are teasers.
+        if article and (article.tag == "main" or plain[article] > outside / 2):
+            doubtful.difference_update(article.upwards())
+        else:
+            doubtful = {n for n in doubtful if plain[n] <= total * (0.9 if n.names & REPLY_WORDS else 0.5)}
+    return [block for block in blocks if doubtful.isdisjoint(block[0].upwards())]
+
+
 def main_text(page: str | None) -> str:
     """The page's article as one line; empty if the page has no text."""
-    blocks = list(_blocks(page or ""))
+    blocks = _article_blocks(page or "")
     for owner, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         points *= 1 - linked / len(text)

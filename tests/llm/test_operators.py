@@ -144,6 +144,26 @@ def test_main_text_of_pages(page, text):
     assert main_text.main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("start", "end"),
+    [
+        ('<div class="content has-sidebar">', "</div>"), ('<div class="page no-banner"><article>', "</article></div>"),
+        ('<form id="aspnetForm"><div>', "</div></form>"), ('<div class="search widget"><main>', "</main></div>"), ('<div class="notice">', "</div>"),
+    ],
+)
+def test_wrappers_with_a_telling_word_keep_their_article(start, end):
+    # The page and its comment are made up for the test.
+    text = " ".join(f"<p>Paragraph {k}, with a few words, stands here.</p>" for k in range(4))
+    page = f'<body><div class="ad">Buy, now.</div>{start}{text}<div class="sidebar">Other, news.</div>{end}<div class="comments"><article class="comment">No, never.</article></div>'
+    assert main_text.main_text(page) == re.sub("<.*?>", "", text)
+
+
+def test_long_comments_do_not_replace_the_article():
+    # The comments are made up for the test.
+    comments = "".join(f'<article class="comment"><p>Comment {k}, by a reader.</p></article>' for k in range(12))
+    assert main_text.main_text(f'<div><p>The text, in short.</p><p>It ends here, too.</p></div><div id="comments">{comments}</div>') == "The text, in short. It ends here, too."
+
+
 def test_components_equal_brute_force_with_a_cloud_of_near_copies(spark, odd_docs, no_docs):
     rng = random.Random(6)
     centre = rng.getrandbits(64)
