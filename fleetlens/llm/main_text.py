@@ -2,10 +2,13 @@
 
 Every block of text passes points to the elements around it, for its length
 and its commas, less what links make up of it; nearer elements get more. The
-element with the most points holds the article. Siblings that score well or
-read like prose belong to it too. Elements that never hold an article's text,
-such as menus and adverts, are left out before. Forms and elements that only a
-word of their class, id or role speaks against stay if the article is in them.
+element with the most points holds the article; if it lies in an article or
+main element, that whole element is the article. Siblings that score well or
+read like prose belong to it too, and where no such element marks the article's
+bounds, so do headings and all siblings that aren't mostly links. Elements that
+never hold an article's text, such as menus and adverts, are left out before.
+Forms and elements that only a word of their class, id or role speaks against
+stay if the article is in them.
 """
 
 from __future__ import annotations
@@ -55,6 +58,7 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORD = re.compile(r"[a-z]+")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _HOLDERS = ("body", "html", "article", "main")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
@@ -184,7 +188,7 @@ def main_text(page: str | None) -> str:
     for owner, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         points *= 1 - linked / len(text)
-        node, level = owner if owner.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li") else owner.parent or owner, 1
+        node, level = owner if owner.tag not in ("p", "li", *_HEADINGS) else owner.parent or owner, 1
         while node:
             node.points += points / (1 if level == 1 else 2 if level == 2 else 3 * level)
             node, level = node.parent, level + 1
@@ -205,7 +209,9 @@ def main_text(page: str | None) -> str:
         while node and id(node) not in seen:
             seen[id(node)] = node
             node = node.parent
-    best = max((n for n in seen.values() if n.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li")), key=rank, default=blocks[0][0])
+    best = max((n for n in seen.values() if n.tag not in ("p", "li", *_HEADINGS)), key=rank, default=blocks[0][0])
+    marked = next((n for tag in ("article", "main") for n in best.upwards() if n.tag == tag), None)
+    best = marked or best
     enough = max(10.0, 0.2 * rank(best))
 
     def wanted(owner: _Node, text: str, linked: int) -> bool:
@@ -215,7 +221,8 @@ def main_text(page: str | None) -> str:
                 return True
             if best.parent and node.parent is best.parent:
                 prose = node.tag == "p" and linked < 0.25 * len(text) and (len(text) > 80 or text.endswith((".", "!", "?")))
-                return rank(node) >= enough or prose
+                whole = not marked and (node.tag in _HEADINGS or node.linked <= node.text / 2)
+                return rank(node) >= enough or prose or whole
             node = node.parent
         return False
 

@@ -158,6 +158,15 @@ def test_wrappers_with_a_telling_word_keep_their_article(start, end):
     assert main_text.main_text(page) == re.sub("<.*?>", "", text)
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("paragraphs", [3, 40])
+def test_titles_and_short_sections_stay_however_long_the_text(tag, paragraphs):
+    text = "".join(f"<p>Paragraph {k}, with a few words, and some more, stands here.</p> " for k in range(paragraphs))
+    parts = ["<h1>Title</h1> ", f"<div>{text}</div> ", "<ul><li>One</li> <li>Two</li></ul> ", "<blockquote>Said so</blockquote> ", "<div>Short end</div>"]
+    page = f'<body><ul><li><a href="/">Home</a></li></ul><{tag}>{"".join(parts)}</{tag}></body>'
+    assert main_text.main_text(page) == " ".join(re.sub("<.*?>", "", "".join(parts)).split())
+
+
 def test_long_comments_do_not_replace_the_article():
     # The comments are made up for the test.
     comments = "".join(f'<article class="comment"><p>Comment {k}, by a reader.</p></article>' for k in range(12))
