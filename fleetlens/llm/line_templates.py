@@ -2,11 +2,13 @@
 
 As in log parsing, a line goes down a tree of fixed depth: first by its number
 of words, then by its leading words. Words with digits are variable fields. In
-a leaf, one more run of words, up to a fifth of the line, may vary as well:
-the line stands for one template for each place of that run. A template that
-occurs in more than one document is boilerplate. Its lines stay in the
-document with the smallest id and are dropped from all others, so that no
-text is lost altogether.
+a leaf, one more run of words, up to a fifth of a line that isn't short, may
+vary as well: the line stands for one template for each place of that run. The
+words that stay the same must be enough to tell a template from data: rows of
+numbers and other lines that are mostly fields recur only word for word. A
+template that occurs in more than one document is boilerplate. Its lines stay
+in the document with the smallest id and are dropped from all others, so that
+no text is lost altogether.
 """
 
 from __future__ import annotations
@@ -25,10 +27,13 @@ from fleetlens.llm.storage import stored
 
 #: Words at the start of a line that, after the number of words, lead through the tree.
 LEADING_WORDS = 4
-#: Shorter lines recur by chance and are left alone.
+#: Shorter lines recur by chance and are left alone; so many words of a template must be the same.
 MIN_WORDS = 5
-#: Share of a line's words that may vary besides words with digits.
+#: The same, as a share of the line's words.
+CONSTANT_SHARE = 0.5
+#: Share of a line's words that may vary besides words with digits, and the fewest words of such a line.
 VARIABLE_SHARE = 0.2
+VARIABLE_WORDS = 10
 
 _BASE = 0x5851F42D4C957F2D
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +55,8 @@ def line_keys(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Places of lines with enough words, their leaves, how many templates each stands for, and these.
 
     Leaves and templates are 64-bit hashes. Sums over the characters so far
-    give the hash of any run of words in one step.
+    give the hash of any run of words in one step. Lines that are mostly fields
+    stand for no template.
     """
     points, starts = codepoints(lines)
     space = (points == 32) | (points >= 9) & (points <= 13)
@@ -61,6 +67,10 @@ def line_keys(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     word = np.cumsum(end) - end
     numeric = np.zeros(int(end.sum()) + 1, bool)
     numeric[word[(points >= 48) & (points <= 57)]] = True
+    letter = ((points | 32) >= 97) & ((points | 32) <= 122) | (points >= 0xC0) & ((points < 0x2000) | (points >= 0x2C00))
+    constant = np.zeros(len(numeric), bool)
+    constant[word[letter]] = True
+    constants = np.concatenate(([0], np.cumsum(constant & ~numeric)))
     field = numeric[word]
     kept = end | ~space & ~field
     codes = np.where(end & field, _FIELD, np.where(end, 32, points))[kept].astype(np.uint64)
@@ -77,14 +87,17 @@ def line_keys(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     long = np.flatnonzero(size >= MIN_WORDS)
     first, size = first[long], size[long]
     leaves = _mixed(run(first, first + LEADING_WORDS) + _mixed(size.astype(np.uint64)))
-    gap = np.maximum(1, (size * VARIABLE_SHARE).astype(np.int64))
-    count = -(-(size - LEADING_WORDS) // gap)
+    gap = np.where(size < VARIABLE_WORDS, 0, (size * VARIABLE_SHARE).astype(np.int64))
+    count = np.where(gap == 0, 1, -(-(size - LEADING_WORDS) // np.maximum(1, gap)))
     place = ragged(np.zeros(len(count), np.int64), count)
-    first, size, gap, leaf = (np.repeat(x, count) for x in (first, size, gap, leaves))
+    owner = np.repeat(np.arange(len(count)), count)
+    first, size, gap, leaf = first[owner], size[owner], gap[owner], leaves[owner]
     open_ = first + LEADING_WORDS + place * gap
     close = np.minimum(open_ + gap, first + size)
     templates = _mixed(_mixed(run(first, open_) ^ leaf) + run(close, first + size) + _mixed(place.astype(np.uint64)))
-    return long, leaves.view(np.int64), count, templates.view(np.int64)
+    same = constants[first + size] - constants[first] - constants[close] + constants[open_]
+    told = same >= np.maximum(MIN_WORDS, size * CONSTANT_SHARE)
+    return long, leaves.view(np.int64), np.bincount(owner[told], minlength=len(count)), templates[told].view(np.int64)
 
 
 def parsed_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -107,12 +120,17 @@ def parsed_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 done += len(run)
                 flat = [line for own in lines for line in own]
                 long, leaves, count, templates = line_keys(flat)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(flat[i].encode(), 42) for i in long), np.uint64, len(long))
+                hashes = np.fromiter((xxhash.xxh64_intdigest(flat[i].encode(), 42) for i in long), np.uint64, len(long)).view(np.int64)
+                # A line without a template stands for itself.
+                alone = count == 0
+                leaves = np.where(alone, hashes, leaves)
+                templates = np.insert(templates, (np.cumsum(count) - count)[alone], hashes[alone])
+                count = np.maximum(1, count)
                 offsets = pa.array(np.concatenate(([0], np.cumsum(count))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(owner[long])),
-                        pa.array(hashes.view(np.int64)),
+                        pa.array(hashes),
                         pa.array(leaves),
                         pa.ListArray.from_arrays(offsets, pa.array(templates)),
                     ],

@@ -105,6 +105,20 @@ def test_recurring_templates_stay_in_their_first_document(spark, odd_docs, no_do
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_lines_recur_only_if_enough_words_are_the_same(spark):
+    pairs = [
+        ("12 7 3.5 88 19 4", "13 9 2.5 71 20 6", False),
+        ("1 2 3 5 8 13 21", "1 2 3 5 8 13 21", True),
+        ("| Oslo | 12 | 7 | 3.5 | 88 | 19 |", "| Oslo | 12 | 7 | 3.5 | 90 | 21 |", False),
+        ("He was born in Oslo", "He was born in Rome", False),
+        ("They all live in Bergen", "They all live in Bergen", True),
+        ("All rights reserved by the publisher 2019", "All rights reserved by the publisher 2021", True),
+    ]
+    rows = [(2 * k + j, pair[j]) for k, pair in enumerate(pairs) for j in (0, 1)]
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {i: "" if i % 2 and pairs[i // 2][2] else text for i, text in rows}
+
+
 def test_leaks_are_found_when_edited_and_clean_texts_left_alone(spark, odd_docs, no_docs):
     rng = random.Random(5)
     item = [f"w{k}" for k in range(30)]
