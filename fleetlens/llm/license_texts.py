@@ -1,4 +1,6 @@
-"""Notices and texts of common public licences, by SPDX identifier and form."""
+"""Notices, grants and terms of common public licences, by SPDX identifier and form."""
+
+from pathlib import Path
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -30,14 +32,18 @@ applicable law or agreed to in writing, software distributed under the License i
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
 permissions and limitations under the License."""
 
-_GPL_3 = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-details."""
+
+def _gnu(name: str, version: str, work: str = "program") -> str:
+    """The header that puts a file under a GNU licence."""
+    return f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published
+by the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This {work} is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY
+or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."""
+
 
 #: (licence, form, text); a short notice names the licence, a text grants it.
 LICENSE_TEXTS = [
+    ("AGPL-3.0", "text", _gnu("Affero General Public License", "3")),
     ("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "text", _APACHE),
     ("BSD-2-Clause", "text", _BSD_2),
@@ -47,11 +53,18 @@ LICENSE_TEXTS = [
     ("CC-BY-NC-4.0", "notice", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "notice", "Licensed under CC BY-SA 4.0"),
     ("GPL-2.0", "notice", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "text", _gnu("General Public License", "2")),
     ("GPL-3.0", "notice", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "text", _GPL_3),
+    ("GPL-3.0", "text", _gnu("General Public License", "3")),
     ("ISC", "text", _ISC),
+    ("LGPL-2.0", "text", _gnu("Library General Public License", "2", "library")),
+    ("LGPL-2.1", "text", _gnu("Lesser General Public License", "2.1", "library")),
+    ("LGPL-3.0", "text", _gnu("Lesser General Public License", "3", "library")),
     ("MIT", "notice", "Released under the MIT License"),
     ("MIT", "notice", "Licensed under the MIT License"),
     ("MIT", "text", _MIT),
     ("MPL-2.0", "notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+
+#: (licence, terms), for licences whose terms are long.
+LICENSE_TERMS = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(Path(__file__).with_name("license_terms").glob("*.txt"))]

@@ -1,14 +1,16 @@
-"""Finds licence notices and texts in documents.
+"""Finds licence notices, grants and terms in documents.
 
 Winnowed fingerprints of the licence templates lie in an inverted index: of
 every few neighbouring runs of words the one with the least hash. A document
 that holds a fingerprint is aligned with the template along a band, which
-gives the share of the template that it covers and where.
+gives the share of the template that it covers and where. Long terms are cut
+into pieces, and what a document covers of these is summed for each licence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetlens.llm.license_texts import LICENSE_TEXTS
+from fleetlens.llm.license_texts import LICENSE_TERMS, LICENSE_TEXTS
 from fleetlens.llm.passages import Found, PassageIndex, words_of
 
 FINGERPRINT_WORDS = 3
@@ -25,11 +27,16 @@ FINGERPRINT_WORDS = 3
 WINNOW_WINDOW = 3
 #: Share of a template's words, in order, that makes a finding.
 MIN_COVERAGE = 0.8
+#: Words of a piece of long terms, of its fingerprints, and how many of these and what share of the piece count.
+PIECE_WORDS = 200
+PIECE_FINGERPRINT_WORDS = 5
+PIECE_FINGERPRINTS = 3
+PIECE_COVERAGE = 0.5
 
 
-def template_index(templates: Sequence[tuple[str, str, str]]) -> PassageIndex:
-    """Index of the templates' winnowed fingerprints."""
-    index = PassageIndex([words_of(text) for _, _, text in templates], FINGERPRINT_WORDS)
+def winnowed_index(passages: Sequence[Sequence[str]], width: int) -> PassageIndex:
+    """Index of the passages' winnowed fingerprints of ``width`` words."""
+    index = PassageIndex(passages, width)
     keys = np.repeat(index.seeds, index.count)
     order = np.lexsort((index.place, index.passage))
     chosen = np.zeros(len(keys), bool)
@@ -41,6 +48,34 @@ def template_index(templates: Sequence[tuple[str, str, str]]) -> PassageIndex:
     return index
 
 
+class TermsIndex:
+    """Finds long terms by their pieces."""
+
+    def __init__(self, terms: Sequence[str]):
+        words = [words_of(text) for text in terms]
+        cuts = [(k, at) for k, own in enumerate(words) for at in range(0, len(own), PIECE_WORDS)]
+        self.index = winnowed_index([words[k][at : at + PIECE_WORDS] for k, at in cuts], PIECE_FINGERPRINT_WORDS)
+        self.owner = [k for k, _ in cuts]
+        self.offset = [at * len(terms[k]) / len(words[k]) for k, at in cuts]
+        self.words = [len(own) for own in words]
+        self.chars = [len(text) for text in terms]
+        # A text with fewer characters can't hold enough words of any terms.
+        self.shortest = min((sum(sorted(len(w) + 1 for w in own)[: int(MIN_COVERAGE * len(own))]) for own in words), default=0) - 1
+
+    def find(self, texts: Sequence[str]) -> Iterator[Found]:
+        """Terms in the texts, by their number, each where most of its pieces lie."""
+        rows = [i for i, text in enumerate(texts) if len(text) >= self.shortest]
+        parts: dict[tuple[int, int], list[Found]] = {}
+        for piece in self.index.find([texts[i] for i in rows], PIECE_COVERAGE, PIECE_FINGERPRINTS):
+            parts.setdefault((rows[piece.text], self.owner[piece.passage]), []).append(piece)
+        for (text, terms), own in parts.items():
+            coverage = sum(p.coverage * int(self.index.sizes[p.passage]) for p in own) / self.words[terms]
+            if coverage >= MIN_COVERAGE:
+                lead = [p.start - self.offset[p.passage] for p in own]
+                near = [p for p, x in zip(own, lead, strict=True) if abs(x - median(lead)) <= self.chars[terms] / 2]
+                yield Found(text, terms, coverage, min(p.start for p in near), max(p.end for p in near))
+
+
 def _whole(found: Sequence[Found]) -> list[Found]:
     """Findings that don't lie in, or repeat the place of, one that says more."""
     best: list[Found] = []
@@ -51,7 +86,11 @@ def _whole(found: Sequence[Found]) -> list[Found]:
 
 
 def find_licenses(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates: Sequence[tuple[str, str, str]] = LICENSE_TEXTS
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    templates: Sequence[tuple[str, str, str]] = LICENSE_TEXTS,
+    terms: Sequence[tuple[str, str]] = LICENSE_TERMS,
 ) -> DataFrame:
     """Licences in documents: ``doc_id``, ``license``, ``form``, ``coverage``, characters ``start`` to ``end``, and ``matched``, that text.
 
@@ -71,13 +110,15 @@ def find_licenses(
         ]
     )
     types = [f.type for f in to_arrow_schema(schema)]
-    names = [(license_, form) for license_, form, _ in templates]
-    held = docs.sparkSession.sparkContext.broadcast(template_index(templates))
+    names = [(license_, form) for license_, form, _ in templates] + [(license_, "terms") for license_, _ in terms]
+    indexes = winnowed_index([words_of(own) for _, _, own in templates], FINGERPRINT_WORDS), TermsIndex([own for _, own in terms])
+    held = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            found = _whole(list(held.value.find(texts, MIN_COVERAGE)))
+            short, long = held.value
+            found = _whole([*short.find(texts, MIN_COVERAGE), *(f._replace(passage=len(templates) + f.passage) for f in long.find(texts))])
             if found:
                 columns = [
                     batch.column(0).take(pa.array([f.text for f in found])),

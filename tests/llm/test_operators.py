@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from fleetlens.llm import decontaminate, licenses, line_quality, line_templates, main_text, pieces, quality_rules, shards, simhash, toxicity
+from fleetlens.llm import decontaminate, license_texts, licenses, line_quality, line_templates, main_text, pieces, quality_rules, shards, simhash, toxicity
 
 WORDS = "river stone lamp green walks over under seven bright paper table cloud music winter garden simple".split()
 
@@ -214,6 +214,20 @@ def test_licences_are_found_once_with_their_place(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
 
 
+def test_long_terms_and_gnu_headers_are_told_apart(spark):
+    rng = random.Random(9)
+    terms = dict(license_texts.LICENSE_TERMS)
+    edited = " ".join(w for w in terms["Apache-2.0"].split() if rng.random() > 0.05)
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."
+    cases = [*((text, [(name, "terms")]) for name, text in terms.items()), (edited, [("Apache-2.0", "terms")]), (header, [("GPL-2.0", "text")])]
+    cases.append((terms["GPL-2.0"] + prose(rng) + terms["LGPL-2.1"], [("GPL-2.0", "terms"), ("LGPL-2.1", "terms")]))
+    cases.append((terms["GPL-3.0"][:9000], []))
+    found = {}
+    for r in licenses.find_licenses(spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.license, r.form))
+    assert [sorted(found.get(k, [])) for k in range(len(cases))] == [own for _, own in cases]
+
+
 def test_pieces_equal_the_reference_encoder_and_give_the_text_back(odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     expected = sentencepiece.SentencePieceProcessor(model_file=path)
