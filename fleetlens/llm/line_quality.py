@@ -48,6 +48,8 @@ def line_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     distinct = np.fromiter((len(set(own)) for own in words), np.float64, len(lines))
     some = np.maximum(total, 1)
     seen = np.fromiter((own == last for own, last in zip(lines, ["", *lines], strict=False)), np.float64, len(lines))
+    first = np.cumsum(count) - count
+    seen[first] = 0
     own = np.stack(
         [
             np.sqrt(shares[1]), np.sqrt(shares[2]), np.sqrt(shares[3]), np.sqrt(shares[4]), np.sqrt(shares[5]),
@@ -56,7 +58,6 @@ def line_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
         ],
         1,
     )
-    first = np.cumsum(count) - count
     above, below = np.roll(own, 1, 0), np.roll(own, -1, 0)
     above[first] = 0
     below[first + count - 1] = 0

@@ -57,6 +57,12 @@ def test_line_quality_tells_noise_from_prose(odd_docs):
     assert line_quality.score_quality(odd_docs, model).where("score between 0 and 1").count() == 9
 
 
+def test_line_features_do_not_depend_on_the_text_before():
+    texts = ["Same line.", "Same line.", "", "", "One\nSame line.\nSame line.", "Same line.\nTwo"]
+    together, _, _ = line_quality.line_features(texts)
+    assert (together == np.vstack([line_quality.line_features([text])[0] for text in texts])).all()
+
+
 def test_shards_balance_bytes_with_gapless_slots_and_a_hot_text(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same text").otherwise(F.repeat(F.lit("ab"), (F.col("id") % 50).cast("int"))).alias("text"))
     rows = shards.shard_documents(docs, 4).collect()
