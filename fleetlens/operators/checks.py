@@ -45,6 +45,19 @@ def visible_runs(runs: DataFrame, members: DataFrame, userid: str, client_ip: st
     return runs.join(ips, F.rtrim(runs["pc_ip"]) == ips["ip"], "left_semi")
 
 
+def results_near(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The part of the log from the least to the greatest id of ``runs``.
+
+    Ids rise with time, so on a log stored by run a report over a day or one
+    viewer reads only the files that can hold its results.  Two numbers reach
+    the driver; as literals they become filters of the scan.
+    """
+    least, greatest = runs.agg(F.min("check_unit_id"), F.max("check_unit_id")).first()
+    if least is None:
+        return log.limit(0)
+    return log.filter(F.col("check_unit_id").between(least, greatest))
+
+
 def member_addresses(members: DataFrame) -> DataFrame:
     """(userid, viewer_ip): the stored address and the one without ``::ffff:``, no trailing spaces."""
     both = F.array_distinct(F.array(F.rtrim("user_pc_ip"), F.rtrim(strip_v4_mapped("user_pc_ip"))))
@@ -171,8 +184,8 @@ def telnet_history(
     userid: str, client_ip: str, day: str,
 ) -> DataFrame:
     """One day's visible TELNET results, newest run first."""
-    vis = _day(visible_runs(runs, members, userid, client_ip), day)
-    return telnet_rows(vis, log, ports, servers).orderBy(F.desc("yyyymmdd"), F.desc("hhmmss"))
+    vis = _day(visible_runs(runs, members, userid, client_ip), day).filter(_method_is(TELNET))
+    return telnet_rows(vis, results_near(log, vis), ports, servers).orderBy(F.desc("yyyymmdd"), F.desc("hhmmss"))
 
 
 def db_check_history(
@@ -180,8 +193,8 @@ def db_check_history(
     userid: str, client_ip: str, day: str,
 ) -> DataFrame:
     """One day's visible DB_CONN results, distinct, newest first."""
-    vis = _day(visible_runs(runs, members, userid, client_ip), day)
-    return db_rows(vis, log, instances, servers).orderBy(F.desc("yyyymmdd"), F.desc("hhmmss"))
+    vis = _day(visible_runs(runs, members, userid, client_ip), day).filter(_method_is(DB_CONN))
+    return db_rows(vis, results_near(log, vis), instances, servers).orderBy(F.desc("yyyymmdd"), F.desc("hhmmss"))
 
 
 def hhmmss_lists(runs: DataFrame, by: list[str]) -> DataFrame:
@@ -214,7 +227,7 @@ def run_times_by_day(runs: DataFrame, members: DataFrame, userid: str, client_ip
 
 
 def _runs_with_results(runs: DataFrame, log: DataFrame) -> DataFrame:
-    return runs.join(log.select("check_unit_id"), "check_unit_id", "left_semi")
+    return runs.join(results_near(log, runs).select("check_unit_id"), "check_unit_id", "left_semi")
 
 
 def _by_method(runs: DataFrame) -> DataFrame:

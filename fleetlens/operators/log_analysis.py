@@ -33,7 +33,7 @@ def _failed() -> Column:
 def failure_rates(log: DataFrame) -> DataFrame:
     """Per endpoint and week of a log with ``yearweek``: checks, failures, their share and the slowest check."""
     return (
-        typed_check_log(log.distinct())
+        typed_check_log(log.drop("load_id").distinct())
         .groupBy(*ENDPOINT, "yearweek")
         .agg(
             F.count(F.lit(1)).alias("checks"),

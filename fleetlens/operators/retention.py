@@ -1,9 +1,11 @@
-"""Weekly layout, statistics and retention of the check log.
-
-The log is a catalog table partitioned by ``yearweek`` (ISO week-year * 100
-+ ISO week).  Retention drops whole partitions through the catalog, so the
-files of a dropped week are removed by Spark, and restoring a week
-overwrites exactly that partition.
+"""The weekly check log: layout, loads, statistics, retention, archive.
+
+The log is one catalog table, partitioned by the load that brought the rows
+in and by ``yearweek`` (ISO week-year * 100 + ISO week).  Within a week rows
+are stored by run, so a reader that asks for a range of run ids skips the
+other files.  A load only ever writes its own partitions: running it again
+replaces what it wrote before and touches nothing else.  Retention drops the
+partitions of whole weeks, and Spark removes their files.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.weeks import iso_yearweek, week_monday, week_name
 
+#: The load that a log starts with; restored weeks belong to it as well.
+FIRST_LOAD = 0
+PARTITIONS = ("load_id", "yearweek")
+
 
 def bucket_by_week(log: DataFrame) -> DataFrame:
     """Add yearweek, week_name ('p' + yearweek) and bound (yearweek + 1)."""
@@ -25,14 +31,24 @@ def bucket_by_week(log: DataFrame) -> DataFrame:
     )
 
 
-def create_weekly_log(spark: SparkSession, table: str, log: DataFrame) -> None:
-    """Write the log as a new catalog table partitioned by yearweek.
+def write_load(spark: SparkSession, table: str, load_id: int, rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of one load; other loads stay as they are.
 
-    Rows are first brought together by week, large weeks over several tasks,
-    so that a week takes a few files and not one from every task.
+    Each task writes a range of runs of one week or of a few, so files are few
+    and their run ids don't overlap.  The hash splits a run with very many rows.
     """
-    by_week = bucket_by_week(log).drop("week_name", "bound").hint("rebalance", "yearweek")
-    by_week.write.partitionBy("yearweek").saveAsTable(table)
+    columns = [c for c in spark.table(table).columns if c not in PARTITIONS]
+    order = ["yearweek", "check_unit_id", F.xxhash64(*columns)]
+    by_run = rows.select(*columns).withColumn("yearweek", iso_yearweek("createdAt"))
+    by_run = by_run.repartitionByRange(*order).sortWithinPartitions("yearweek", "check_unit_id")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_id={int(load_id)}, yearweek) SELECT * FROM {{rows}}", rows=by_run)
+
+
+def create_weekly_log(spark: SparkSession, table: str, log: DataFrame) -> None:
+    """Write the log as a new catalog table."""
+    empty = log.limit(0).withColumns({"load_id": F.lit(FIRST_LOAD), "yearweek": F.lit(0)})
+    empty.write.partitionBy(*PARTITIONS).saveAsTable(table)
+    write_load(spark, table, FIRST_LOAD, log)
 
 
 def week_stats(stored: DataFrame) -> DataFrame:
@@ -89,10 +105,22 @@ def weeks_present(log: DataFrame) -> DataFrame:
     return log.groupBy("yearweek").agg(F.min("createdAt").alias("createdAt"), F.count(F.lit(1)).alias("row_count"))
 
 
+def _loads_of_week(spark: SparkSession, table: str, yearweek: int) -> list[int]:
+    """The loads that have rows of a week."""
+    found = spark.sql(f"SHOW PARTITIONS {table} PARTITION (yearweek={int(yearweek)})").collect()
+    return [int(row[0].split("/")[0].removeprefix("load_id=")) for row in found]
+
+
+def _drop_week(spark: SparkSession, table: str, yearweek: int, keep_load: int | None = None) -> None:
+    for load_id in _loads_of_week(spark, table, yearweek):
+        if load_id != keep_load:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (load_id={load_id}, yearweek={int(yearweek)})")
+
+
 def drop_weeks(spark: SparkSession, table: str, yearweeks: list[int]) -> None:
     """Remove whole weeks from the catalog table."""
     for yw in yearweeks:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (yearweek={int(yw)})")
+        _drop_week(spark, table, yw)
 
 
 def expire_weeks(spark: SparkSession, table: str, as_of: datetime, keep_weeks: int = 1) -> DataFrame:
@@ -115,18 +143,21 @@ def next_week(as_of: datetime) -> int:
 
 def archive_week(spark: SparkSession, table: str, yearweek: int, path: str) -> DataFrame:
     """Write one week of ``table`` to ``path`` (a pruned scan); the table is unchanged."""
-    week = spark.table(table).filter(F.col("yearweek") == int(yearweek)).drop("yearweek")
+    week = spark.table(table).filter(F.col("yearweek") == int(yearweek)).drop(*PARTITIONS)
     week.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(week.schema).parquet(path)
 
 
 def restore_week(spark: SparkSession, table: str, yearweek: int, path: str) -> None:
-    """Replace week ``yearweek`` of ``table`` with the archive at ``path``; other weeks untouched."""
-    cols = [c for c in spark.table(table).columns if c != "yearweek"]
-    archived = spark.read.parquet(path).select(*cols)
-    view = f"_restore_{abs(hash((table, yearweek, path)))}"
-    archived.createOrReplaceTempView(view)
+    """Replace week ``yearweek`` of ``table`` with the archive at ``path``; other weeks untouched.
+
+    Archiving and restoring a week also brings the rows of its many small
+    loads together in a few files.
+    """
+    columns = [c for c in spark.table(table).columns if c not in PARTITIONS]
+    archived = spark.read.schema(spark.table(table).select(*columns).schema).parquet(path)
+    by_run = archived.repartitionByRange("check_unit_id", F.xxhash64(*columns)).sortWithinPartitions("check_unit_id")
     spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (yearweek={int(yearweek)}) SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
+        f"INSERT OVERWRITE TABLE {table} PARTITION (load_id={FIRST_LOAD}, yearweek={int(yearweek)}) SELECT * FROM {{rows}}", rows=by_run
     )
-    spark.catalog.dropTempView(view)
+    _drop_week(spark, table, yearweek, keep_load=FIRST_LOAD)

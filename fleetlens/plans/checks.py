@@ -23,14 +23,19 @@ class Viewer:
 
 @dataclass
 class CheckTables:
-    """The tables behind the history reports; the inventory is built when a report first needs it."""
+    """The tables behind the history reports; the inventory is built when a report first needs it.
+
+    Results come from the weekly log ``log_table`` if one is named, else from
+    the folder's ``check_results``.
+    """
 
     spark: SparkSession
     tables_dir: str
+    log_table: str | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, tables_dir: str) -> "CheckTables":
-        return cls(spark, tables_dir)
+    def load(cls, spark: SparkSession, tables_dir: str, log_table: str | None = None) -> "CheckTables":
+        return cls(spark, tables_dir, log_table)
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -38,6 +43,8 @@ class CheckTables:
 
     @cached_property
     def log(self) -> DataFrame:
+        if self.log_table:
+            return self.spark.table(self.log_table)
         return read_table(self.spark, self.tables_dir, "check_results")
 
     @cached_property

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import log_analysis as la
+from fleetlens.operators.retention import bucket_by_week
 from fleetlens.plans.inventory import staging
-from fleetlens.plans.retention import weekly_log
 from fleetlens.sources.tables import read_table
 
 
 def check_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of failed checks and slowest check per endpoint and week, from the weekly log."""
-    return la.failure_rates(spark.table(weekly_log(spark, tables_dir)))
+    """Share of failed checks and slowest check per endpoint and week."""
+    return la.failure_rates(bucket_by_week(read_table(spark, tables_dir, "check_results")))
 
 
 def failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""Weekly check-log jobs: layout, statistics, retention, archive and restore."""
+"""Weekly check-log jobs on an existing log table: take-over, retention, archive and restore."""
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import retention as rt
+from fleetlens.operators.log_loads import take_over, week_growth
 from fleetlens.session import run_dir
 from fleetlens.sources.tables import read_table
 
@@ -18,26 +19,18 @@ LOG_COLUMNS = (
 )
 
 
-def weekly_log(spark: SparkSession, tables_dir: str) -> str:
-    """Lay check_results out by week as a new catalog table; returns its name."""
-    db = f"fleetlens_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{run_dir(spark, 'weekly_log')}'")
-    table = f"{db}.check_log"
+def bucket_by_week(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Lay ``check_results`` out by week as the new catalog table ``table``; every row with its week key, name and bound."""
     rt.create_weekly_log(spark, table, read_table(spark, tables_dir, "check_results"))
-    return table
-
-
-def bucket_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every log row with its week key, name and bound, read back from the weekly layout."""
-    table = weekly_log(spark, tables_dir)
-    return rt.bucket_by_week(spark.table(table).drop("yearweek")).select(
+    return rt.bucket_by_week(spark.table(table).drop(*rt.PARTITIONS)).select(
         "check_unit_id", "server_ip", "port", "createdAt", "yearweek", "week_name", "bound"
     )
 
 
-def week_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics per stored week of the check log."""
-    return rt.week_stats(spark.table(weekly_log(spark, tables_dir)))
+def compact_check_log(spark: SparkSession, table: str, landed: DataFrame) -> DataFrame:
+    """Take landed results over into the log; per week its rows before, those taken over since, and after."""
+    take_over(spark, table, landed)
+    return week_growth(spark.table(table))
 
 
 def expire_weeks(spark: SparkSession, table: str, as_of: datetime, keep_weeks: int = 1) -> DataFrame:
@@ -47,14 +40,14 @@ def expire_weeks(spark: SparkSession, table: str, as_of: datetime, keep_weeks: i
 def maintain_log(spark: SparkSession, table: str, as_of: datetime, keep_weeks: int = 1) -> DataFrame:
     """Statistics before clean-up, retention, and the name of next week's partition.
 
-    A failure while expiring is reported in ``_error`` of the plan and does
-    not stop the job.
+    If Spark fails to expire weeks, the message becomes every week's action
+    and the job goes on.
     """
     stats = rt.week_stats(spark.table(table)).select("yearweek", "week_name", "row_count")
     stats = spark.createDataFrame(stats.collect(), "yearweek int, week_name string, row_count long")
     try:
         actions = rt.expire_weeks(spark, table, as_of, keep_weeks).select("yearweek", "action")
-    except Exception as err:  # retention must not stop upkeep
+    except PySparkException as err:
         actions = stats.select("yearweek", F.lit(f"error: {err}").alias("action"))
     report = stats.join(actions, "yearweek", "left")
     nxt = rt.next_week(as_of)

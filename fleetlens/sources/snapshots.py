@@ -118,9 +118,13 @@ class SnapshotStore:
     def read(self, table: str) -> DataFrame:
         paths, base = self._paths(table), f"{self.root}/segments/{table}"
         if paths[0].startswith(f"{base}/{SEGMENT}"):
-            return self.spark.read.option("basePath", base).parquet(*paths).drop(SEGMENT.rstrip("="))
+            return self.read_segments(table).drop(SEGMENT.rstrip("="))
         return self.spark.read.parquet(*paths)
 
+    def read_segments(self, table: str) -> DataFrame:
+        """A partitioned table with the name of each row's segment in ``segment``."""
+        return self.spark.read.option("basePath", f"{self.root}/segments/{table}").parquet(*self._paths(table))
+
     def read_added(self, table: str) -> DataFrame:
         """The rows that the last publish of ``table`` wrote."""
         return self.spark.read.parquet(self._paths(table)[-1])

@@ -7,7 +7,7 @@ pushdown apply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,13 +65,14 @@ def read_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(tables_dir, table))
 
 
-def table_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Rows with exactly the columns of a domain table; those they lack are NULL."""
+def table_rows(rows: DataFrame, table: str, *more: Column) -> DataFrame:
+    """Rows with exactly the columns of a domain table, and ``more``; those they lack are NULL."""
     return rows.select(
         *[
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema_of(table)
-        ]
+        ],
+        *more,
     )
 
 

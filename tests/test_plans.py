@@ -20,10 +20,12 @@ def tables(data_dir):
 
 def test_history_plan_has_no_cartesian_and_pushes_day(spark, tables, capsys):
     t = ck.CheckTables.load(spark, tables)
-    plan = _plan(ck.telnet_history(t, ck.Viewer("nobody", "::ffff:10.0.0.1"), "20250115"), capsys)
+    caller = t.runs.where("yyyymmdd = '20250115' and check_method = 'TELNET'").first()["pc_ip"]
+    plan = _plan(ck.telnet_history(t, ck.Viewer("nobody", caller), "20250115"), capsys)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(yyyymmdd), EqualTo(yyyymmdd,20250115)" in plan
+    assert "GreaterThanOrEqual(check_unit_id," in plan
 
 
 def test_inventory_plans_stay_in_the_jvm(spark, tables, capsys):
