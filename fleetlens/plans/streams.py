@@ -47,13 +47,17 @@ def stream_open_check_runs(
 
 
 def verify_code_events(
-    spark: SparkSession, events_dir: str, out_root: str, files_per_batch: int | None = None
+    spark: SparkSession, events_dir: str, out_root: str, files_per_batch: int | None = None, valid_seconds: int | None = None
 ) -> DataFrame:
-    """Run the verification stream until the folder is drained; return verdicts."""
+    """Run the verification stream until the folder is drained; return verdicts.
+
+    Codes expire after ``valid_seconds``, or never.
+    """
     q = code_verification.verify_stream(
         _stream(spark, "code_events", events_dir, files_per_batch),
         f"{out_root}/verdicts",
         f"{out_root}/_checkpoints/verify",
+        valid_seconds=valid_seconds,
     )
     q.awaitTermination()
     return read_output(spark, f"{out_root}/verdicts").select("seq", "email", "code", "verified")

@@ -5,53 +5,79 @@ it; a 'verify' succeeds when it equals the pending code, which a success
 clears; addresses without a pending code take no state.  Events of one
 address are applied in ``seq`` order inside each micro-batch; Spark keeps the
 state between batches and in the checkpoint.
+
+With ``valid_seconds`` codes expire: a later try fails, and a timer in event
+time removes the state of an address that nobody uses again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlens.streaming.sinks import write_batch
 
 OUTPUT_SCHEMA = "seq long, email string, code string, verified boolean"
 STATE_SCHEMA = "pending string"
+EXPIRING_STATE_SCHEMA = "pending string, expires long"
+#: How far events may be behind the latest one while codes expire; those further behind are left out.
+LATE_BY = "1 day"
+
+
+def code_rules(valid_seconds: int | None) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """What happens to one address: its events in seq order against its pending code."""
+
+    def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        (email,) = key
+        pending, expires = (*state.get, None)[:2] if state.exists else (None, None)
+        events = pd.concat(list(batches)).sort_values("seq")
+        out_seq, out_code, out_ok = [], [], []
+        for seq, action, code, at in zip(events["seq"], events["action"], events["code"], events["at"]):
+            code = None if code is None or (isinstance(code, float) and pd.isna(code)) else code
+            if action == "issue":
+                pending = code
+                expires = None if valid_seconds is None else int(at) + valid_seconds * 1000
+            elif action == "verify":
+                ok = pending is not None and code is not None and code == pending and (expires is None or at <= expires)
+                if ok:
+                    pending = None
+                out_seq.append(int(seq))
+                out_code.append(code)
+                out_ok.append(ok)
+        if pending is None:
+            if state.exists:
+                state.remove()
+        elif valid_seconds is None:
+            state.update((pending,))
+        else:
+            state.update((pending, expires))
+            state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs()) + 1)
+        yield pd.DataFrame({"seq": out_seq, "email": [email] * len(out_seq), "code": out_code, "verified": out_ok})
+
+    return apply
+
 
+def verify_stream(events: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, valid_seconds: int | None = None):
+    """Start the stream over ``events`` (a streaming DataFrame of code_events).
 
-def apply_code_events(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Replay one address's events in seq order against its pending code."""
-    (email,) = key
-    pending = state.get[0] if state.exists else None
-    events = pd.concat(list(batches)).sort_values("seq")
-    out_seq, out_code, out_ok = [], [], []
-    for seq, action, code in zip(events["seq"], events["action"], events["code"]):
-        code = None if code is None or (isinstance(code, float) and pd.isna(code)) else code
-        if action == "issue":
-            pending = code
-        elif action == "verify":
-            ok = pending is not None and code is not None and code == pending
-            if ok:
-                pending = None
-            out_seq.append(int(seq))
-            out_code.append(code)
-            out_ok.append(ok)
-    if pending is not None:
-        state.update((pending,))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame({"seq": out_seq, "email": [email] * len(out_seq), "code": out_code, "verified": out_ok})
-
-
-def verify_stream(events: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
-    """Start the stream over ``events`` (a streaming DataFrame of code_events)."""
-    verdicts = events.groupBy("email").applyInPandasWithState(
-        apply_code_events, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    Without ``valid_seconds`` codes never expire.  A checkpoint belongs to
+    one of the two ways.
+    """
+    moment = F.col("ts").cast("timestamp")
+    timed = events.withColumn("at", F.unix_millis(moment))
+    if valid_seconds is None:
+        schema, timeout = STATE_SCHEMA, GroupStateTimeout.NoTimeout
+    else:
+        timed = timed.withColumn("_moment", moment).withWatermark("_moment", LATE_BY)
+        schema, timeout = EXPIRING_STATE_SCHEMA, GroupStateTimeout.EventTimeTimeout
+    verdicts = timed.groupBy("email").applyInPandasWithState(code_rules(valid_seconds), OUTPUT_SCHEMA, schema, "append", timeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)

@@ -1,5 +1,5 @@
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from fleetlens.plans import streams as S
 
@@ -57,3 +57,19 @@ def test_open_runs_stream_matches_batch_ids(spark, tmp_path):
     S.stream_open_check_runs(spark, src, runs, out, files_per_batch=1)
     got = S.stream_open_check_runs(spark, src, runs, out, files_per_batch=1)
     assert sorted((r.post_id, r.check_unit_id) for r in got.collect()) == [(1, 41), (3, 42), (5, 43)]
+
+
+def test_expiring_codes_are_refused_late_and_their_state_goes(spark, tmp_path):
+    t = datetime(2025, 1, 1)
+    # Made-up addresses and codes.
+    events = [
+        (1, t, "late@x", "issue", "111111"), (2, t, "good@x", "issue", "222222"), (3, t, "gone@x", "issue", "333333"),
+        (4, t + timedelta(minutes=10), "good@x", "verify", "222222"), (5, t + timedelta(minutes=11), "late@x", "verify", "111111"),
+        (6, t + timedelta(days=2), "new@x", "issue", "444444"), (7, t + timedelta(days=2), "new@x", "verify", "1"),
+    ]
+    src = _feed(spark, tmp_path, events, "seq long, ts timestamp_ntz, email string, action string, code string", 4)
+    out = str(tmp_path / "out")
+    got = S.verify_code_events(spark, src, out, files_per_batch=1, valid_seconds=600)
+    assert sorted((r.seq, r.verified) for r in got.collect()) == [(4, True), (5, False), (7, False)]
+    state = spark.read.format("statestore").load(f"{out}/_checkpoints/verify")
+    assert [r.key.email for r in state.collect()] == ["new@x"]
