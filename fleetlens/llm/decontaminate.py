@@ -1,16 +1,18 @@
 """Finds passages of benchmark items in training documents.
 
-Runs of words that a document shares with an item seed the comparison. A local
-alignment at the seeds then finds edited and paraphrased copies as well as
-exact ones. All of an item's runs are seeds, however many documents hold them:
-an edited copy may have kept none but the common ones.
+Rare runs of words that a document shares with an item seed the comparison. A
+local alignment at the seeds then finds edited and paraphrased copies as well
+as exact ones. A run is rare if few items have it, so instructions that all
+items of a benchmark begin with seed nothing, while what is an item's own is
+found however many documents hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,26 +23,78 @@ from fleetlens.llm.passages import PassageIndex, words_of
 
 SEED_WORDS = 3
 MIN_SEEDS = 2
+#: A seed is rare if so many pieces have it at most; a piece without such seeds keeps its rarest.
+RARE_PIECES = 10
 #: Share of an item's words, in order, that makes a copy.
 MIN_COVERAGE = 0.6
-#: Longer items are compared piece by piece.
+#: Longer items are compared in pieces of equal size, of which so much must be there to count.
 PIECE_WORDS = 200
-#: Shorter pieces occur by chance and aren't looked for.
+PIECE_COVERAGE = 0.3
+#: Shorter items are found word for word only.
 MIN_WORDS = 5
-#: Pieces that are looked for at a time; more take further passes over the documents.
-PIECES_PER_PASS = 20_000
-
-
-def _pieces(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[object, list[str]]]]:
+#: Words of the items that are looked for at a time; more take further passes over the documents.
+WORDS_PER_PASS = 1_000_000
+
+
+def rare_index(pieces: Sequence[Sequence[str]]) -> PassageIndex:
+    """Index of the pieces' rare seeds."""
+    index = PassageIndex(pieces, SEED_WORDS)
+    held = np.repeat(index.count, index.count)
+    rarest = np.full(len(pieces), RARE_PIECES)
+    least = np.full(len(pieces), np.iinfo(np.int64).max)
+    np.minimum.at(least, index.passage, held)
+    index.keep(held <= np.maximum(rarest, least)[index.passage])
+    return index
+
+
+class ItemIndex:
+    """Finds benchmark items, given as lists of words, in texts."""
+
+    def __init__(self, items: Sequence[Sequence[str]]):
+        self.words = [len(words) for words in items]
+        long = [k for k, size in enumerate(self.words) if size >= MIN_WORDS]
+        self.owner, pieces = [], []
+        for k in long:
+            for piece in np.array_split(np.arange(self.words[k]), -(-self.words[k] // PIECE_WORDS)):
+                self.owner.append(k)
+                pieces.append(items[k][piece[0] : piece[-1] + 1])
+        self.pieces = rare_index(pieces)
+        # Items of one to four words, by their size.
+        self.short = []
+        for size in range(1, MIN_WORDS):
+            if own := [k for k, words in enumerate(self.words) if words == size]:
+                self.short.append((own, PassageIndex([items[k] for k in own], size)))
+
+    def find(self, texts: Sequence[str]) -> list[tuple[int, int, float, int, int]]:
+        """(text, item, coverage, first and last character), one for each text and item that it holds a copy of."""
+        best: dict[tuple[int, int], dict[int, tuple[float, int, int]]] = {}
+        for found in self.pieces.find(texts, PIECE_COVERAGE, MIN_SEEDS):
+            own = best.setdefault((found.text, self.owner[found.passage]), {})
+            own[found.passage] = max(own.get(found.passage, (0.0, 0, 0)), (found.coverage, found.start, found.end))
+        out = []
+        for (text, item), own in best.items():
+            matched = sum(share * int(self.pieces.sizes[piece]) for piece, (share, _, _) in own.items())
+            if matched >= MIN_COVERAGE * self.words[item]:
+                out.append((text, item, matched / self.words[item], min(p[1] for p in own.values()), max(p[2] for p in own.values())))
+        for items, index in self.short:
+            exact = {}
+            for found in index.exact(texts):
+                exact.setdefault((found.text, items[found.passage]), (1.0, found.start, found.end))
+            out.extend((*key, *place) for key, place in exact.items())
+        return sorted(out)
+
+
+def _items(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[object, list[str]]]]:
+    """Items with their words, a bounded block at a time."""
     block: list[tuple[object, list[str]]] = []
+    held = 0
     for row in benchmark.select(item_id, text).where(F.col(text).isNotNull()).distinct().orderBy(item_id, text).toLocalIterator():
-        words = words_of(row[1])
-        for start in range(0, len(words), PIECE_WORDS):
-            if len(piece := words[start : start + PIECE_WORDS]) >= MIN_WORDS:
-                block.append((row[0], piece))
-        if len(block) >= PIECES_PER_PASS:
+        if words := words_of(row[1]):
+            block.append((row[0], words))
+            held += len(words)
+        if held >= WORDS_PER_PASS:
             yield block
-            block = []
+            block, held = [], 0
     if block:
         yield block
 
@@ -50,8 +104,11 @@ def find_leaks(
 ) -> DataFrame:
     """Copies of benchmark items in documents: ``doc_id``, ``item_id``, ``coverage``, and the characters ``start`` to ``end``.
 
-    One row per document row and item, the best copy. Null and empty texts and
-    items of fewer than five words match nothing; repeated items count once.
+    One row per document row and item, the best copy; ``coverage`` is the share
+    of the whole item's words. Items of fewer than five words match word for
+    word, so a benchmark with answers like "yes" finds every text that says so:
+    leave them out of ``benchmark`` if that isn't wanted. Null and empty texts
+    match nothing; repeated items count once.
     """
     schema = T.StructType(
         [
@@ -64,17 +121,16 @@ def find_leaks(
     )
     wire = to_arrow_schema(schema)
     parts = []
-    for block in _pieces(benchmark, item_id, item_text):
-        index = PassageIndex([piece for _, piece in block], SEED_WORDS)
-        held = docs.sparkSession.sparkContext.broadcast((index, pa.array([item for item, _ in block])))
+    for block in _items(benchmark, item_id, item_text):
+        held = docs.sparkSession.sparkContext.broadcast((ItemIndex([words for _, words in block]), pa.array([item for item, _ in block])))
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             index, items = held.value
             for batch in batches:
-                found = list(index.find(batch.column(1).to_pylist(), MIN_COVERAGE, MIN_SEEDS))
+                found = index.find(batch.column(1).to_pylist())
                 if found:
-                    rows, passages, *rest = zip(*found, strict=True)
-                    columns = [batch.column(0).take(pa.array(rows)), items.take(pa.array(passages)), *map(pa.array, rest)]
+                    rows, own, *rest = zip(*found, strict=True)
+                    columns = [batch.column(0).take(pa.array(rows)), items.take(pa.array(own)), *map(pa.array, rest)]
                     yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, wire, strict=True)], names=schema.names)
 
         parts.append(docs.where(F.col(text).isNotNull()).select(doc_id, text).mapInArrow(search, schema))

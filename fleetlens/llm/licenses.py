@@ -10,7 +10,6 @@ into pieces, and what a document covers of these is summed for each licence.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from statistics import median
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetlens.llm.license_texts import LICENSE_TERMS, LICENSE_TEXTS
-from fleetlens.llm.passages import Found, PassageIndex, words_of
+from fleetlens.llm.passages import Found, PassageIndex, apart, words_of
 
 FINGERPRINT_WORDS = 3
 #: Of so many neighbouring fingerprints, one is in the index.
@@ -63,26 +62,34 @@ class TermsIndex:
         self.shortest = min((sum(sorted(len(w) + 1 for w in own)[: int(MIN_COVERAGE * len(own))]) for own in words), default=0) - 1
 
     def find(self, texts: Sequence[str]) -> Iterator[Found]:
-        """Terms in the texts, by their number, each where most of its pieces lie."""
+        """Terms in the texts, by their number: each place around which pieces that cover enough of them lie."""
         rows = [i for i, text in enumerate(texts) if len(text) >= self.shortest]
-        parts: dict[tuple[int, int], list[Found]] = {}
+        parts: dict[tuple[int, int], list[tuple[float, Found]]] = {}
         for piece in self.index.find([texts[i] for i in rows], PIECE_COVERAGE, PIECE_FINGERPRINTS):
-            parts.setdefault((rows[piece.text], self.owner[piece.passage]), []).append(piece)
+            lead = piece.start - self.offset[piece.passage]
+            parts.setdefault((rows[piece.text], self.owner[piece.passage]), []).append((lead, piece))
         for (text, terms), own in parts.items():
-            coverage = sum(p.coverage * int(self.index.sizes[p.passage]) for p in own) / self.words[terms]
-            if coverage >= MIN_COVERAGE:
-                lead = [p.start - self.offset[p.passage] for p in own]
-                near = [p for p, x in zip(own, lead, strict=True) if abs(x - median(lead)) <= self.chars[terms] / 2]
-                yield Found(text, terms, coverage, min(p.start for p in near), max(p.end for p in near))
+            own.sort(key=lambda part: part[0])
+            # Pieces of one copy lie where its start tells, so a jump begins another copy.
+            jumps = [k for k in range(1, len(own)) if own[k][0] - own[k - 1][0] > self.chars[terms] / 4]
+            for first, last in zip([0, *jumps], [*jumps, len(own)]):
+                best: dict[int, Found] = {}
+                for _, piece in own[first:last]:
+                    best[piece.passage] = max(piece, best.get(piece.passage, piece), key=lambda p: p.coverage)
+                coverage = sum(p.coverage * int(self.index.sizes[p.passage]) for p in best.values()) / self.words[terms]
+                if coverage >= MIN_COVERAGE:
+                    yield Found(text, terms, coverage, min(p.start for p in best.values()), max(p.end for p in best.values()))
 
 
 def _whole(found: Sequence[Found]) -> list[Found]:
-    """Findings that don't lie in, or repeat the place of, one that says more."""
-    best: list[Found] = []
-    for own in sorted(found, key=lambda f: (f.text, -f.coverage * (f.end - f.start), f.passage)):
-        if not any(b.text == own.text and b.start < own.end and own.start < b.end for b in best[-20:]):
-            best.append(own)
-    return best
+    """Findings that don't lie in, or repeat the place of, one that covers more text."""
+    places: dict[tuple[int, int, int], Found] = {}
+    for own in sorted(found, key=lambda f: (f.coverage, -f.passage)):
+        places[own.text, own.start, own.end] = own
+    by_text: dict[int, list[tuple[float, int, int]]] = {}
+    for own in places.values():
+        by_text.setdefault(own.text, []).append((own.coverage * (own.end - own.start), own.start, own.end))
+    return [places[text, start, end] for text, own in sorted(by_text.items()) for _, start, end in apart(own)]
 
 
 def find_licenses(
@@ -94,9 +101,8 @@ def find_licenses(
 ) -> DataFrame:
     """Licences in documents: ``doc_id``, ``license``, ``form``, ``coverage``, characters ``start`` to ``end``, and ``matched``, that text.
 
-    Of findings that overlap, the one that covers most text is reported. Each
-    template is reported once a document row, where it fits best. Null and
-    empty texts hold nothing.
+    Every place of a licence is reported; of findings that overlap, the one that
+    covers most text. Null and empty texts hold nothing.
     """
     schema = T.StructType(
         [

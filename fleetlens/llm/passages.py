@@ -8,7 +8,8 @@ holds, with words changed, left out or put in.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 from typing import NamedTuple
 
@@ -93,6 +94,21 @@ class Found(NamedTuple):
     end: int
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """First and last character of each word."""
+    return [m.span() for m in _WORD.finditer(_lower(text))]
+
+
+def apart(found: Iterable[tuple[float, int, int]]) -> list[tuple[float, int, int]]:
+    """Of (value, start, end) with overlapping places the one of greatest value, in order of place."""
+    chosen: list[tuple[int, int, float]] = []
+    for value, start, end in sorted(set(found), key=lambda f: (-f[0], f[1], f[2])):
+        k = bisect_left(chosen, (end,))
+        if not k or chosen[k - 1][1] <= start:
+            chosen.insert(k, (start, end, value))
+    return [(value, start, end) for start, end, value in chosen]
+
+
 class PassageIndex:
     """Inverted index from runs of ``width`` words to places in the passages."""
 
@@ -129,6 +145,21 @@ class PassageIndex:
         self.passage, self.place = self.passage[entries], self.place[entries]
         self._sort(keys)
 
+    def exact(self, texts: Sequence[str]) -> Iterator[Found]:
+        """Every place of passages that are as long as a seed, word for word."""
+        done = 0
+        for run in chunks(texts):
+            ids, starts, at, seed = self.lookup(run)
+            entry = ragged(self.first[seed], self.count[seed])
+            at = np.repeat(at, self.count[seed])
+            text, passage = np.searchsorted(starts, at, side="right") - 1, self.passage[entry]
+            spans: dict[int, list[tuple[int, int]]] = {}
+            for own, passage_, place in zip(text.tolist(), passage.tolist(), (at - starts[text]).tolist()):
+                if own not in spans:
+                    spans = {own: _spans(run[own])}
+                yield Found(done + own, passage_, 1.0, spans[own][place][0], spans[own][place + self.width - 1][1])
+            done += len(run)
+
     def lookup(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word ids of the texts, where each text starts, and places and numbers of the seeds found."""
         known = [np.fromiter(map(self.ids.get, own, repeat(0)), np.int64, len(own)) for own in map(words_of, texts)]
@@ -145,7 +176,11 @@ class PassageIndex:
         return ids, np.cumsum(sizes) - sizes, at[hit], seed[hit]
 
     def find(self, texts: Sequence[str], coverage: float, seeds: int = 1) -> Iterator[Found]:
-        """The best copy of each passage in each text that holds ``coverage`` of its words and at least ``seeds`` seeds."""
+        """Copies of passages in texts that hold ``coverage`` of their words and at least ``seeds`` of their seeds.
+
+        Of copies of one passage that overlap, the one that covers most is found.
+        """
+        wanted_seeds = np.minimum(seeds, np.bincount(self.passage, minlength=len(self.sizes)))
         done = 0
         for run in chunks(texts):
             ids, starts, at, seed = self.lookup(run)
@@ -155,10 +190,10 @@ class PassageIndex:
             passage = self.passage[entry]
             pair = text * len(self.sizes) + passage
             _, inverse, hits = np.unique(pair, return_inverse=True, return_counts=True)
-            enough = hits[inverse] >= np.minimum(seeds, np.maximum(1, self.sizes[passage] - self.width + 1)) if len(pair) else np.zeros(0, bool)
+            enough = hits[inverse] >= wanted_seeds[passage] if len(pair) else np.zeros(0, bool)
             diagonal = (at - starts[text] - self.place[entry] + MAX_PASSAGE_WORDS) // SPREAD
             tried = np.unique(np.stack([self.sizes[passage], text, passage, diagonal], 1)[enough], axis=0)
-            best: dict[tuple[int, int], tuple[float, int, int]] = {}
+            copies: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
             for first in range(0, len(tried), 2048):
                 size, text, passage, diagonal = tried[first : first + 2048].T
                 longest, band = int(size.max()), SPREAD + 2 * DRIFT
@@ -170,13 +205,23 @@ class PassageIndex:
                 windows[windows == 0] = -2
                 rows = rows[:longest]
                 wanted = np.where(rows < size, self.words[np.minimum(self.starts[passage] + rows, len(self.words) - 1)], -1)
-                out = align(wanted, windows)
-                share = out.matches / size
-                for i in np.flatnonzero(share >= coverage):
-                    own = (int(text[i]), int(passage[i]))
-                    span = begin[i] - starts[text[i]]
-                    best[own] = max(best.get(own, (0.0, 0, 0)), (float(share[i]), int(span + out.start[i]), int(span + out.end[i])))
-            for (own, passage), (share, start, end) in sorted(best.items()):
-                spans = [m.span() for m in _WORD.finditer(_lower(run[own]))]
-                yield Found(done + own, passage, share, spans[start][0], spans[end][1])
+                while len(size):
+                    out = align(wanted, windows)
+                    share = out.matches / size
+                    hit = np.flatnonzero(share >= coverage)
+                    for i in hit:
+                        span = begin[i] - starts[text[i]]
+                        own = (float(share[i]), int(span + out.start[i]), int(span + out.end[i]) + 1)
+                        copies.setdefault((int(text[i]), int(passage[i])), []).append(own)
+                    # The band may hold another copy of a short passage beside the one found.
+                    hit = hit[size[hit] * coverage <= band]
+                    rows = np.arange(len(windows))[:, None]
+                    windows = np.where((rows >= out.start[hit]) & (rows <= out.end[hit]), -2, windows[:, hit])
+                    wanted, size, text, passage, begin = wanted[:, hit], size[hit], text[hit], passage[hit], begin[hit]
+            spans: dict[int, list[tuple[int, int]]] = {}
+            for (own, passage), found in sorted(copies.items()):
+                if own not in spans:
+                    spans = {own: _spans(run[own])}
+                for share, start, end in apart(found):
+                    yield Found(done + own, passage, share, spans[own][start][0], spans[own][end - 1][1])
             done += len(run)
