@@ -3,17 +3,19 @@
 As in log parsing, a line goes down a tree of fixed depth: first by its number
 of words, then by its leading words. Words with digits are variable fields. In
 a leaf, one more run of words, up to a fifth of a line that isn't short, may
-vary as well: the line stands for one template for each place of that run. The
-words that stay the same must be enough to tell a template from data: rows of
-numbers and other lines that are mostly fields recur only word for word. A
-template that occurs in more than one document is boilerplate. Its lines stay
-in the document with the smallest id and are dropped from all others, so that
-no text is lost altogether.
+vary as well: the line stands for one template for each place of that run. Such
+a run is a field only once three different lines fill it, so that no line goes
+for being like a single other one. The words that stay the same must be enough
+to tell a template from data: short lines, rows of numbers and other lines that
+are mostly fields recur only word for word. A template that occurs in more than
+one document is boilerplate. Its lines stay in the document with the smallest
+id and are dropped from all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.llm.batches import chunks, codepoints, ragged
+from fleetlens.llm.groups import join_groups
 from fleetlens.llm.storage import stored
 
 #: Words at the start of a line that, after the number of words, lead through the tree.
 LEADING_WORDS = 4
-#: Shorter lines recur by chance and are left alone; so many words of a template must be the same.
+#: So many words of a template must be the same; shorter lines recur word for word only.
 MIN_WORDS = 5
 #: The same, as a share of the line's words.
 CONSTANT_SHARE = 0.5
 #: Share of a line's words that may vary besides words with digits, and the fewest words of such a line.
 VARIABLE_SHARE = 0.2
 VARIABLE_WORDS = 10
+#: Different lines that show that a run of words varies.
+FILLINGS = 3
 
 _BASE = 0x5851F42D4C957F2D
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -51,12 +56,26 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def line_keys(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Places of lines with enough words, their leaves, how many templates each stands for, and these.
+class LineKeys(NamedTuple):
+    """Places of the lines with a word (``filled``) and of those with a template (``told``).
 
-    Leaves and templates are 64-bit hashes. Sums over the characters so far
-    give the hash of any run of words in one step. Lines that are mostly fields
-    stand for no template.
+    For each of the latter: its leaf, the template with fields only where the
+    line has digits, the number of its templates with a varying run, and these.
+    """
+
+    filled: np.ndarray
+    told: np.ndarray
+    leaves: np.ndarray
+    wholes: np.ndarray
+    count: np.ndarray
+    templates: np.ndarray
+
+
+def line_keys(lines: Sequence[str]) -> LineKeys:
+    """Keys of the lines; leaves and templates are 64-bit hashes.
+
+    Sums over the characters so far give the hash of any run of words in one
+    step. Lines that are mostly fields stand for no template.
     """
     points, starts = codepoints(lines)
     space = (points == 32) | (points >= 9) & (points <= 13)
@@ -84,11 +103,14 @@ def line_keys(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
     first = np.searchsorted(np.flatnonzero(end), starts)
     size = np.diff(np.append(first, len(ends) - 1))
-    long = np.flatnonzero(size >= MIN_WORDS)
-    first, size = first[long], size[long]
+    filled = np.flatnonzero(size)
+    same = constants[first + size] - constants[first]
+    told = np.flatnonzero((size >= MIN_WORDS) & (same >= np.maximum(MIN_WORDS, size * CONSTANT_SHARE)))
+    first, size = first[told], size[told]
     leaves = _mixed(run(first, first + LEADING_WORDS) + _mixed(size.astype(np.uint64)))
+    wholes = _mixed(run(first, first + size) ^ leaves)
     gap = np.where(size < VARIABLE_WORDS, 0, (size * VARIABLE_SHARE).astype(np.int64))
-    count = np.where(gap == 0, 1, -(-(size - LEADING_WORDS) // np.maximum(1, gap)))
+    count = np.where(gap == 0, 0, -(-(size - LEADING_WORDS) // np.maximum(1, gap)))
     place = ragged(np.zeros(len(count), np.int64), count)
     owner = np.repeat(np.arange(len(count)), count)
     first, size, gap, leaf = first[owner], size[owner], gap[owner], leaves[owner]
@@ -96,17 +118,19 @@ def line_keys(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     close = np.minimum(open_ + gap, first + size)
     templates = _mixed(_mixed(run(first, open_) ^ leaf) + run(close, first + size) + _mixed(place.astype(np.uint64)))
     same = constants[first + size] - constants[first] - constants[close] + constants[open_]
-    told = same >= np.maximum(MIN_WORDS, size * CONSTANT_SHARE)
-    return long, leaves.view(np.int64), np.bincount(owner[told], minlength=len(count)), templates[told].view(np.int64)
+    enough = same >= np.maximum(MIN_WORDS, size * CONSTANT_SHARE)
+    count = np.bincount(owner[enough], minlength=len(count))
+    return LineKeys(filled, told, leaves.view(np.int64), wholes.view(np.int64), count, templates[enough].view(np.int64))
 
 
 def parsed_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per line of enough words: ``doc``, ``line`` (hash), ``leaf`` and ``templates``."""
+    """One row per line with a word: ``doc``, ``line`` (hash), ``leaf``, ``whole`` and ``templates``."""
     schema = T.StructType(
         [
             T.StructField("doc", docs.schema[doc_id].dataType),
             T.StructField("line", T.LongType()),
             T.StructField("leaf", T.LongType()),
+            T.StructField("whole", T.LongType()),
             T.StructField("templates", T.ArrayType(T.LongType())),
         ]
     )
@@ -119,20 +143,20 @@ def parsed_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 owner = np.repeat(np.arange(done, done + len(run)), [len(own) for own in lines])
                 done += len(run)
                 flat = [line for own in lines for line in own]
-                long, leaves, count, templates = line_keys(flat)
-                hashes = np.fromiter((xxhash.xxh64_intdigest(flat[i].encode(), 42) for i in long), np.uint64, len(long)).view(np.int64)
+                keys = line_keys(flat)
+                hashes = np.fromiter((xxhash.xxh64_intdigest(flat[i].encode(), 42) for i in keys.filled), np.uint64, len(keys.filled)).view(np.int64)
                 # A line without a template stands for itself.
-                alone = count == 0
-                leaves = np.where(alone, hashes, leaves)
-                templates = np.insert(templates, (np.cumsum(count) - count)[alone], hashes[alone])
-                count = np.maximum(1, count)
+                leaves, wholes, count = hashes.copy(), hashes.copy(), np.zeros(len(hashes), np.int64)
+                told = np.searchsorted(keys.filled, keys.told)
+                leaves[told], wholes[told], count[told] = keys.leaves, keys.wholes, keys.count
                 offsets = pa.array(np.concatenate(([0], np.cumsum(count))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(owner[long])),
+                        batch.column(0).take(pa.array(owner[keys.filled])),
                         pa.array(hashes),
                         pa.array(leaves),
-                        pa.ListArray.from_arrays(offsets, pa.array(templates)),
+                        pa.array(wholes),
+                        pa.ListArray.from_arrays(offsets, pa.array(keys.templates)),
                     ],
                     names=schema.names,
                 )
@@ -142,12 +166,17 @@ def parsed_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to drop, as ``doc`` and ``line``: those whose template a document with a smaller id has."""
+    ends = F.min("doc").alias("keeper"), F.max("doc").alias("last")
     lines = stored(parsed_lines(docs, doc_id, text), "line-templates")
-    shared = lines.groupBy("leaf").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).where("keeper < last").select("leaf")
-    crowded = stored(lines.join(shared, "leaf").select("doc", "line", "templates"), "line-templates")
-    each = crowded.select("doc", "line", F.explode("templates").alias("template"))
-    found = each.groupBy("template").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).where("keeper < last")
-    return each.join(found.select("template", "keeper"), "template").where("doc > keeper").select("doc", "line")
+    shared = lines.groupBy("leaf").agg(*ends, F.count("*").alias("rows")).where("keeper < last").select("leaf", "rows")
+    crowded = stored(join_groups(lines, shared, "leaf", "rows").select("doc", "line", "whole", "templates"), "line-templates")
+    each = crowded.select("doc", "line", "whole", F.explode(F.concat(F.array("whole"), "templates")).alias("template"))
+    filled = each.groupBy("template", "whole").agg(*ends, F.count("*").alias("rows"))
+    found = filled.groupBy("template").agg(
+        F.min("keeper").alias("keeper"), F.max("last").alias("last"), F.count("*").alias("fillings"), F.sum("rows").alias("rows")
+    )
+    recurring = stored(found.where((F.col("keeper") < F.col("last")) & ((F.col("fillings") == 1) | (F.col("fillings") >= FILLINGS))), "line-templates")
+    return join_groups(each, recurring.select("template", "keeper", "rows"), "template", "rows").where("doc > keeper").select("doc", "line")
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

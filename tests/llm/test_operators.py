@@ -103,9 +103,12 @@ def test_recurring_templates_stay_in_their_first_document(spark, odd_docs, no_do
     rows = [
         (1, "Printed on page 3 of the old book\nOnly the first text has this line"), (2, "Printed on page 14 of the old book\nof"),
         (3, "Visit our new shop in Oslo today please my friends\nof"), (4, "Visit our new shop in Rome today please my friends\nof"),
+        (5, "Visit our new shop in Bonn today please my friends"), (6, "The train to the northern coast leaves at noon from here"),
+        (7, "The train to the northern coast leaves at night from here"), (8, "All rights reserved"), (9, "All rights reserved\n\nNo"),
     ]
     kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert kept == {1: rows[0][1], 2: "of", 3: rows[2][1], 4: "of"}
+    # Three shops show that the town is a field; two trains may be two trains.
+    assert kept == {1: rows[0][1], 2: "of", 3: rows[2][1][:-3], 4: "", 5: "", 6: rows[5][1], 7: rows[6][1], 8: rows[7][1], 9: "\nNo"}
     odd = line_templates.drop_recurring_lines(odd_docs).collect()
     assert len(odd) == 9 and {r.dropped_lines for r in odd if r.doc_id == 5} == {1} and {r.dropped_lines for r in odd if r.doc_id == 4} == {0}
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
