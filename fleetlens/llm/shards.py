@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 PROBE_BITS = 12
 #: A splitter may be off by this share of a shard's bytes.
 TOLERANCE = 0.001
+#: It may be off by this share to leave a group of equal texts whole; a larger group is cut.
+GROUP_TOLERANCE = 0.02
 #: Rows that one task numbers at a time.
 ROWS_PER_BLOCK = 100_000
 
 _KEY_BITS = 128
+#: The first bits of a key are the text's: rows that have them in common are copies.
+_TEXT_BITS = 64
 
 
 def _size(text: str) -> Column:
@@ -50,7 +54,8 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -
 
     ``keys`` has the columns ``high``, ``low`` and ``size``. A range ends within
     ``tolerance`` of a shard's bytes of its ideal place, or at the nearest row
-    where rows are larger than that.
+    where rows are larger than that. Where a group of equal texts lies across
+    that place, the range ends before or after it if it may be off so far.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     allowed = tolerance * total / shards
@@ -91,7 +96,8 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -
             else:
                 held = 0
             above = below + held - wanted
-            if min(wanted - below, above) <= allowed or done == _KEY_BITS:
+            off = GROUP_TOLERANCE * total / shards if done == _TEXT_BITS else allowed
+            if min(wanted - below, above) <= off or done == _KEY_BITS:
                 found[k] = place if wanted - below <= above else place + step
                 del open_[k]
             else:
@@ -103,7 +109,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", te
     """Add ``size``, ``shard`` and ``slot``, a row's place in its shard from 0 without gaps.
 
     A row's size is its text's UTF-8 bytes plus 1; null texts have no bytes.
-    Copies of a text share a shard unless a boundary must cut through them;
+    Copies of a text share a shard unless they are too large a part of it;
     rows that are equal in id and text stay together. Shards may be empty when
     rows are few. Columns already called ``size``, ``shard`` or ``slot`` are
     replaced; all others move along.

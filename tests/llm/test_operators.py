@@ -75,6 +75,25 @@ def test_shards_balance_bytes_with_gapless_slots_and_a_hot_text(spark):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_groups_of_equal_texts_are_cut_only_if_large(spark):
+    rng = random.Random(10)
+    sizes = [rng.choice([1, 2, 3, 10, 40]) for _ in range(400)] + [900, 2500]
+    rows = [(k, f"text {group} " * 5) for k, group in enumerate(g for g, size in enumerate(sizes) for _ in range(size))]
+    found = shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    places, held = {}, Counter()
+    for r in found:
+        places.setdefault(r.text, set()).add(r.shard)
+        held[r.text] += r["size"]
+    full = sum(held.values()) / 8
+    cut = {text for text, own in places.items() if len(own) > 1}
+    assert {f"text {g} " * 5 for g in (401,)} <= cut
+    assert all(held[text] > 2 * shards.GROUP_TOLERANCE * full for text in cut)
+    by_shard = Counter()
+    for r in found:
+        by_shard[r.shard] += r["size"]
+    assert max(abs(x - full) for x in by_shard.values()) <= 2 * shards.GROUP_TOLERANCE * full
+
+
 def test_shards_take_odd_rows(odd_docs, no_docs):
     rows = shards.shard_documents(odd_docs, 3).collect()
     assert len(rows) == 9 and {r["size"] for r in rows if r.text is None} == {1}
