@@ -29,8 +29,8 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of new units that are indexed at a time.
 INDEX_CHARS = 300_000
-#: Units that a Python worker remembers before it starts afresh.
-MAX_UNITS = 400_000
+#: Characters of units that a Python worker remembers before it starts afresh.
+MEMORY_CHARS = 4_000_000
 #: Longer units merge one by one from a heap.
 LONG_UNIT = 48
 
@@ -86,6 +86,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.flat, self.begin, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _code(self, points: np.ndarray) -> np.ndarray:
@@ -134,6 +135,7 @@ class Encoder:
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         stops = np.cumsum(sizes)
+        self.held += len(points)
         edges = self._edges(self._code(points))
         none = len(self.lengths)
         after = np.arange(1, len(points) + 2)  # where the symbol at a position ends
@@ -222,7 +224,7 @@ class Encoder:
         """Ids of all texts, one after another, and how many each text has."""
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for run in chunks(texts):
-            if len(self.known) > MAX_UNITS:
+            if self.held > MEMORY_CHARS:
                 self._forget()
             own = [self._UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in run]
             units = list(chain.from_iterable(own))

@@ -20,13 +20,10 @@ from fleetlens.llm.storage import stored
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: Frequent function words of each language, the word histogram's bins.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in"],
-    "de": ["der", "die", "und", "in", "den", "zu"],
-    "fr": ["de", "la", "le", "et", "les", "des"],
-    "es": ["de", "la", "que", "el", "en", "y"],
-}
+#: The most frequent words of each language, in its own documents, are the word histogram's bins.
+COMMON_WORDS = 6
+#: Words that the search for them counts at a time in each language.
+COUNTED_WORDS = 10_000
 
 #: Texts with fewer characters or words than this aren't compared with their language.
 MIN_CHARS = 200
@@ -101,17 +98,23 @@ def _char_classes(text: Column, marks: Column) -> Column:
     return F.array(*(c.cast("double") for c in [*counts, rest]))
 
 
-def _word_bins(words: Column, lang: Column) -> Column:
-    """How often each common word of the language occurs, then all other words."""
-    table = F.create_map(*(x for k, own in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, own)))))
-    own = F.coalesce(table[lang], F.array(*map(F.lit, COMMON_WORDS["en"])))
-    size = max(map(len, COMMON_WORDS.values()))
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``_lang`` and ``_common``: the most frequent words of each language, in order."""
+    words = docs.select(F.coalesce(F.col(lang), F.lit("")).alias("_lang"), F.explode(_pieces(F.coalesce(F.col(text), F.lit("")))).alias("_word"))
+    top = F.call_function("approx_top_k", F.col("_word"), F.lit(COMMON_WORDS), F.lit(COUNTED_WORDS))
+    return words.where("_word != ''").groupBy("_lang").agg(F.transform(top, lambda x: x["item"]).alias("_common"))
 
-    def bins(common: Column) -> Column:
-        counts = F.array(*((F.size(words) - F.size(F.array_remove(words, F.get(common, F.lit(k))))).cast("double") for k in range(size)))
-        return F.concat(counts, F.array(F.size(words) - F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)))
 
-    return _let(own, bins)
+def _word_bins(words: Column, common: Column) -> Column:
+    """How often each common word occurs, then all other words."""
+    counts = F.array(*((F.size(words) - F.size(F.array_remove(words, F.coalesce(F.get(common, F.lit(k)), F.lit(""))))).cast("double") for k in range(COMMON_WORDS)))
+    return _let(counts, lambda own: F.concat(own, F.array(F.size(words) - F.aggregate(own, F.lit(0.0), lambda a, x: a + x))))
+
+
+def _by_language(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """Join with one row for each language; a join by key would put a common one in a single task."""
+    known = languages.checkpoint()
+    return rows.join(F.broadcast(known) if known.count() <= MAX_BROADCAST_LANGUAGES else known, "_lang", "left")
 
 
 def jensen_shannon(counts: Column, reference: Column) -> Column:
@@ -140,8 +143,9 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = F.col("_words")
+    named = _by_language(docs.withColumn("_lang", F.coalesce(F.col(lang), F.lit(""))), common_words(docs, text, lang))
     return (
-        docs.withColumns({"_pieces": _pieces(whole), "_marks": _marks(whole), "_lang": F.coalesce(F.col(lang), F.lit(""))})
+        named.withColumns({"_pieces": _pieces(whole), "_marks": _marks(whole)})
         .withColumn("_words", F.array_remove("_pieces", ""))
         .withColumns(
             {
@@ -152,10 +156,10 @@ def measure(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
                 "n_repeat_words": repeated_window_words(words).cast("long"),
                 "_long": (F.length(whole) >= MIN_CHARS) & (F.size(words) >= MIN_WORDS),
                 "_chars": _char_classes(whole, F.col("_marks")),
-                "_bins": _word_bins(words, F.col("_lang")),
+                "_bins": _word_bins(words, F.col("_common")),
             }
         )
-        .drop("_pieces", "_marks", "_words")
+        .drop("_pieces", "_marks", "_words", "_common")
     )
 
 
@@ -167,16 +171,13 @@ def language_histograms(measured: DataFrame) -> DataFrame:
         return F.array(*(F.percentile_approx(F.get(counts, F.lit(k)) / total, 0.5) for k in range(size)))
 
     return measured.where("_long").groupBy("_lang").agg(
-        usual("_chars", 6).alias("_usual_chars"), usual("_bins", 1 + max(map(len, COMMON_WORDS.values()))).alias("_usual_bins")
+        usual("_chars", 6).alias("_usual_chars"), usual("_bins", 1 + COMMON_WORDS).alias("_usual_bins")
     )
 
 
 def verdicts(measured: DataFrame) -> DataFrame:
     """Compare rows of ``measure`` with their language and add both distances, ``base_failed`` and ``kept``."""
-    usual = language_histograms(measured).checkpoint()
-    if usual.count() <= MAX_BROADCAST_LANGUAGES:  # a join by language would put a common one in a single task
-        usual = F.broadcast(usual)
-    judged = measured.join(usual, "_lang", "left").withColumns(
+    judged = _by_language(measured, language_histograms(measured)).withColumns(
         {
             "char_distance": F.when(F.col("_long"), jensen_shannon(F.col("_chars"), F.col("_usual_chars"))),
             "word_distance": F.when(F.col("_long"), jensen_shannon(F.col("_bins"), F.col("_usual_bins"))),

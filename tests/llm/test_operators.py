@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from fleetlens.llm import decontaminate, license_texts, licenses, line_quality, line_templates, main_text, pieces, quality_rules, shards, simhash, toxicity
@@ -215,6 +216,24 @@ def test_long_comments_do_not_replace_the_article():
     assert main_text.main_text(f'<div><p>The text, in short.</p><p>It ends here, too.</p></div><div id="comments">{comments}</div>') == "The text, in short. It ends here, too."
 
 
+def test_fingerprints_equal_a_bitwise_majority(odd_docs):
+    rng = random.Random(11)
+    for text in ["", " \n", "One", "one TWO", "É a b", *(prose(rng, rng.randrange(1, 60)).title() for _ in range(50))]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text) & (1 << 64) - 1 == bits
+
+
+def test_long_units_leave_the_memory_bounded(monkeypatch):
+    monkeypatch.setattr(pieces, "MEMORY_CHARS", 10_000)
+    encoder = pieces.Encoder(pieces.PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)))
+    for k in range(20):
+        encoder.encode([f"{k}" * 6_000])
+        assert sum(map(len, encoder.known)) <= 10_000 + 12_001
+
+
 def test_components_equal_brute_force_with_a_cloud_of_near_copies(spark, odd_docs, no_docs):
     rng = random.Random(6)
     centre = rng.getrandbits(64)
