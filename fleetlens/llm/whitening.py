@@ -136,7 +136,8 @@ def whitened(steps: Column, fit: Whitening) -> Column:
         places = (own - fit.rest / fit.n) @ fit.directions
         return pd.DataFrame({"deviation": pd.Series([d if d < 1 << 63 else None for d in deviations], dtype="Int64"), "whitened": list(places)})
 
-    return batch(steps)
+    # Else Spark would run it a second time to filter by its result.
+    return batch.asNondeterministic()(steps)
 
 
 def whiten(vectors: DataFrame, embedding: str = "embedding", components: int = COMPONENTS) -> tuple[DataFrame, Whitening]:
