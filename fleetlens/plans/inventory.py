@@ -266,12 +266,10 @@ def endpoint_last_checked_job(spark: SparkSession, tables_dir: str) -> DataFrame
     ports = inv.derive_server_ports(staging(spark, tables_dir))
     last = inv.endpoint_last_checked(ports, read_table(spark, tables_dir, "check_results"))
     refreshed = ports.join(
-        last.select("server_port_id", F.col("last_checked_at").alias("lastCheckedAt")), "server_port_id", "left"
+        last.select("server_port_id", F.col("last_checked_at").alias("lastCheckedAt"), "last_result_code"), "server_port_id", "left"
     )
     store = SnapshotStore(spark, run_dir(spark, "inventory"))
     store.publish({"servers_port": refreshed}, datetime.now())
-    return store.read("servers_port").join(
-        last.select("server_port_id", "last_result_code"), "server_port_id", "left"
-    ).select(
+    return store.read("servers_port").select(
         "server_port_id", "server_ip", "port", F.col("lastCheckedAt").alias("last_checked_at"), "last_result_code"
     )
