@@ -233,3 +233,24 @@ def add_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def delete_replies(ids: DataFrame, replies: DataFrame) -> DataFrame:
     """Replies without the requested ids; children keep their parent_id."""
     return replies.join(ids.select("reply_id").distinct(), "reply_id", "left_anti")
+
+
+def audit_attachment_store(files: DataFrame, blobs: DataFrame) -> DataFrame:
+    """One row per file name of the board or the store: (filename, attachments, state, stored_bytes, same_as).
+
+    'missing' files are on the board only, 'unused' ones in the store only.
+    ``same_as`` names the first of several 'ok' files with the same content.
+    Contents are compared by their SHA-256, so they stay where they are.
+    """
+    named = files.groupBy("filename").agg(F.count("*").alias("attachments"))
+    held = blobs.select("filename", F.octet_length("content").cast("long").alias("stored_bytes"), F.sha2("content", 256).alias("_hash"))
+    both = named.join(held, "filename", "full")
+    state = F.when(F.col("_hash").isNull(), "missing").when(F.col("attachments").isNull(), "unused").otherwise("ok")
+    first = both.filter(state == "ok").groupBy("_hash").agg(F.min("filename").alias("_first"))
+    return both.join(first, "_hash", "left").select(
+        "filename",
+        F.coalesce("attachments", F.lit(0).cast("long")).alias("attachments"),
+        state.alias("state"),
+        "stored_bytes",
+        F.when(state == "ok", F.nullif("_first", "filename")).alias("same_as"),
+    )

@@ -221,3 +221,36 @@ def availability(log: DataFrame, outages: DataFrame, ports: DataFrame, servers:
             (1 - F.col("down_seconds") / (F.col("endpoints") * WEEK_SECONDS)).alias("availability"),
         )
     )
+
+
+def response_times(log: DataFrame, ports: DataFrame, servers: DataFrame) -> DataFrame:
+    """Weekly response times of successful checks of inventory endpoints: of all, per company and per environment of each.
+
+    A percentile is the least time that so many of the group's checks don't
+    exceed.  Checks with a database name are logins, the others TELNET.
+    """
+    endpoints = ports.select(*ENDPOINT).distinct().join(servers.select("server_ip", "corp_id", "env_type"), "server_ip")
+    timed = log.drop("load_id").distinct().filter(~_failed() & F.col("collapsed_time").isNotNull())
+    checks = typed_check_log(timed).join(endpoints, list(ENDPOINT)).select(
+        iso_yearweek("createdAt").alias("yearweek"),
+        F.when(F.col("db_name").isNull(), "TELNET").otherwise("DB_CONN").alias("check_method"),
+        "corp_id",
+        "env_type",
+        "collapsed_time",
+    )
+    whole = ["yearweek", "check_method"]
+    level = F.grouping_id().alias("_level")
+    points = [F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY collapsed_time)").cast("int").alias(f"p{p}_ms") for p in (50, 95, 99)]
+    return (
+        checks.groupingSets([whole, [*whole, "corp_id"], [*whole, "corp_id", "env_type"]], *whole, "corp_id", "env_type")
+        .agg(level, F.count("*").alias("checks"), *points)
+        .select(
+            "yearweek",
+            F.when(F.col("_level") == 3, "all").when(F.col("_level") == 1, "corp").otherwise("env").alias("level"),
+            "corp_id",
+            "env_type",
+            "check_method",
+            "checks",
+            *[f"p{p}_ms" for p in (50, 95, 99)],
+        )
+    )

@@ -171,3 +171,22 @@ FROM board_replies
 WHERE board_id IN (SELECT board_id FROM boards)
 ORDER BY board_id, createdAt, reply_id
 """
+
+
+def attachment_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files nobody needs, attachments that lost their file, and contents stored more than once."""
+    return bd.audit_attachment_store(*[read_table(spark, tables_dir, t) for t in ("board_files", "attachment_blobs")])
+
+
+# What attachment_store_audit returns, stated in SQL.
+ATTACHMENT_STORE_AUDIT_SQL = """
+WITH named AS (SELECT filename, count(*) AS n FROM board_files GROUP BY filename),
+files AS (
+  SELECT filename, coalesce(n, 0) AS attachments, content,
+         CASE WHEN content IS NULL THEN 'missing' WHEN n IS NULL THEN 'unused' ELSE 'ok' END AS state
+  FROM named FULL JOIN attachment_blobs USING (filename)
+)
+SELECT filename, attachments, state, octet_length(content) AS stored_bytes,
+       CASE WHEN state = 'ok' THEN nullif(min(filename) FILTER (state = 'ok') OVER (PARTITION BY content), filename) END AS same_as
+FROM files
+"""

@@ -36,3 +36,9 @@ def availability_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = read_table(spark, tables_dir, "check_results")
     staged = staging(spark, tables_dir)
     return la.availability(log, la.endpoint_outages(log), inv.derive_server_ports(staged), inv.derive_servers(staged))
+
+
+def response_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly response times of the estate, of each company and of its environments."""
+    staged = staging(spark, tables_dir)
+    return la.response_times(read_table(spark, tables_dir, "check_results"), inv.derive_server_ports(staged), inv.derive_servers(staged))

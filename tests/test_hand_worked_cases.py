@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import inventory, members, probes, quality
+from fleetlens.operators import inventory, log_analysis, members, probes, quality
 from fleetlens.operators import retention as rt
 from fleetlens.operators.codes import codes_by_group
 from fleetlens.plans import retention
@@ -130,3 +130,15 @@ def test_week_statistics_and_upkeep(spark, tmp_path):
     missing = spark.table("upkeep.log").where("yearweek = 202451").count()
     spark.sql("DROP DATABASE upkeep CASCADE")
     assert missing == 0
+
+
+def test_response_times_are_least_values_that_enough_checks_do_not_exceed(spark, ports):
+    own = [(k, "10.0.0.1", "22", None, None, *[False] * 4, "1", None, None, ms, T) for k, ms in enumerate([10, 20, 30, 40])]
+    other = [(9, "10.0.0.9", "22", "db", "u", *[False] * 4, "1", None, None, 7, T), (9, "10.0.0.1", "22", None, None, *[False] * 4, "0", None, None, 99, T)]
+    log = spark.createDataFrame([*own, own[0], *other], SCHEMAS["check_results"])
+    servers = spark.createDataFrame([("10.0.0.1", "C", "PROD"), ("10.0.0.9", "C", None)], "server_ip string, corp_id string, env_type string")
+    telnet, login = ("TELNET", 4, 20, 40, 40), ("DB_CONN", 1, 7, 7, 7)
+    expected = [("all", None, None), ("corp", "C", None)]
+    assert rows(log_analysis.response_times(log, ports, servers)) == sorted(
+        [(202502, *level, *own) for own, env in ((telnet, "PROD"), (login, None)) for level in (*expected, ("env", "C", env))], key=repr
+    )
