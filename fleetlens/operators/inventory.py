@@ -10,7 +10,7 @@ application databases with database servers of the same group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.aggs import ci_max, ci_min
@@ -87,16 +87,30 @@ def derive_server_ports(staging: DataFrame) -> DataFrame:
 
 
 APP_DB_COLUMNS = ("corp_id", "group_id", "db_name", "db_type", "env_type", "proc_id", "proc_detail")
+# An application finds its databases on the database servers of the same environment, company and group.
+DB_GROUP = ("_e", "_c", "_g")
+
+
+def db_group() -> list[Column]:
+    """The columns ``DB_GROUP`` of a staging or application database row."""
+    return [ci_key(c).alias(k) for c, k in zip(("env_type", "corp_id", "group_id"), DB_GROUP)]
+
+
+def app_rows(staging: DataFrame) -> DataFrame:
+    """AP rows that name an application database: positive numeric group, long enough name."""
+    g = trim_ws(F.col("group_id"))
+    return staging.filter(_is("usage_type", "ap") & g.rlike(_DECIMAL_RE) & (g.cast("double") > 0) & _long_name())
 
 
 def app_databases(staging: DataFrame) -> DataFrame:
     """Distinct application database entries of AP rows with a positive numeric group."""
-    g = trim_ws(F.col("group_id"))
-    ap = staging.filter(
-        _is("usage_type", "ap") & g.rlike(_DECIMAL_RE) & (g.cast("double") > 0) & _long_name()
-    )
     keys = [ci_key(c).alias(f"_k_{c}") for c in APP_DB_COLUMNS]
-    return ap.groupBy(*keys).agg(*[ci_max(c).alias(c) for c in APP_DB_COLUMNS]).select(*APP_DB_COLUMNS)
+    return app_rows(staging).groupBy(*keys).agg(*[ci_max(c).alias(c) for c in APP_DB_COLUMNS]).select(*APP_DB_COLUMNS)
+
+
+def db_endpoints(staging: DataFrame) -> DataFrame:
+    """Endpoint of every non-DEV DB row, with the group of applications it serves."""
+    return staging.filter(_is("usage_type", "db") & (ci_key("env_type") != "dev")).select(*db_group(), "server_ip", "port")
 
 
 MATCH_COLUMNS = ("db_instance_name", "db_instance_type", "server_ip", "port", "proc_id", "proc_detail", "corp_id")
@@ -105,9 +119,7 @@ MATCH_COLUMNS = ("db_instance_name", "db_instance_type", "server_ip", "port", "p
 def match_app_databases(staging: DataFrame) -> DataFrame:
     """Pair every app database with every non-DEV DB row of its env, company and group."""
     app = app_databases(staging).select(
-        ci_key("env_type").alias("_e"),
-        ci_key("corp_id").alias("_c"),
-        ci_key("group_id").alias("_g"),
+        *db_group(),
         F.col("db_name").alias("db_instance_name"),
         F.when(F.coalesce(F.col("db_type"), F.lit("")) == "", F.lit("MAIN"))
         .otherwise(F.col("db_type"))
@@ -116,14 +128,7 @@ def match_app_databases(staging: DataFrame) -> DataFrame:
         "proc_detail",
         "corp_id",
     )
-    db = staging.filter(_is("usage_type", "db") & (ci_key("env_type") != "dev")).select(
-        ci_key("env_type").alias("_e"),
-        ci_key("corp_id").alias("_c"),
-        ci_key("group_id").alias("_g"),
-        "server_ip",
-        "port",
-    )
-    return app.join(db, ["_e", "_c", "_g"]).select(*MATCH_COLUMNS)
+    return app.join(db_endpoints(staging), list(DB_GROUP)).select(*MATCH_COLUMNS)
 
 
 def resolve_port_ids(log: DataFrame, ports: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.weeks import iso_yearweek, week_monday
+from fleetlens.operators import inventory as inv
 from fleetlens.sources.tables import typed_check_log
 
 ENDPOINT = ("server_ip", "port")
@@ -146,6 +147,47 @@ def endpoint_outages(log: DataFrame) -> DataFrame:
     )
 
 
+def _running_sum(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``total``: the sum of ``step`` up to each row's moment ``at``, first over earlier days, then within the day."""
+    steps = steps.withColumn("day", F.to_date("at"))
+    days = steps.groupBy(*keys, "day").agg(F.sum("step").alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("day")) - F.col("_sum")
+    inside = F.sum("step").over(Window.partitionBy(*keys, "day").orderBy("at"))
+    return steps.join(days.select(*keys, "day", earlier.alias("_earlier")), [*keys, "day"]).withColumn("total", F.col("_earlier") + inside)
+
+
+def database_outages(log: DataFrame, staging: DataFrame) -> DataFrame:
+    """Every period in which an application database had no working endpoint, standby servers considered.
+
+    An endpoint counts as up outside its outages, also if it was never
+    checked. ``endpoints`` is the number that serve the database, and
+    ``restored_at`` is NULL while none has come back. All databases of one
+    environment, company and group share their endpoints, so periods are found
+    once for each such group: where as many endpoints are down as it has.
+    """
+    group = list(inv.DB_GROUP)
+    databases = inv.app_databases(staging).select("*", *inv.db_group())
+    ends = inv.db_endpoints(staging).withColumn("port", F.coalesce("port", F.lit(NO_PORT))).distinct()
+    ends = ends.join(databases.select(*group).distinct(), group, "left_semi")
+    sizes = ends.groupBy(*group).agg(F.count("*").alias("endpoints"))
+
+    checks = _with_port_key(log).join(ends.select(*ENDPOINT).distinct(), list(ENDPOINT), "left_semi")
+    outages = endpoint_outages(checks).withColumn("port", F.coalesce("port", F.lit(NO_PORT)))
+    bounds = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("step")), F.struct(F.col("recovered_at").alias("at"), F.lit(-1).alias("step"))
+    )
+    steps = outages.join(ends, list(ENDPOINT)).select(*group, F.inline(bounds)).where("at IS NOT NULL")
+    steps = steps.groupBy(*group, "at").agg(F.sum("step").alias("step"))
+    changes = (
+        _running_sum(steps, group)
+        .join(sizes, group)
+        .withColumn("lost", F.col("total") == F.col("endpoints"))
+        .where(F.col("lost") | (F.col("total") - F.col("step") == F.col("endpoints")))
+    )
+    periods = changes.withColumn("restored_at", F.lead("at").over(Window.partitionBy(*group).orderBy("at"))).where("lost")
+    return databases.join(periods, group).select(*inv.APP_DB_COLUMNS, "endpoints", F.col("at").alias("lost_at"), "restored_at")
+
+
 def permission_history(log: DataFrame) -> DataFrame:
     """Periods in which a database account held the same four permissions.
 

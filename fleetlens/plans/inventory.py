@@ -12,7 +12,9 @@ from fleetlens.operators import inventory as inv
 from fleetlens.operators import members as mem
 from fleetlens.operators import sheet
 from fleetlens.operators.inventory_diff import snapshot_diff
+from fleetlens.operators.inventory_merge import merge_table
 from fleetlens.operators.quality import check_constraints, without_violations
+from fleetlens.operators.server_groups import dependent_servers
 from fleetlens.session import ensure_checkpoint_dir, run_dir
 from fleetlens.sources.snapshots import SnapshotStore
 from fleetlens.sources.tables import SHEET_CELLS, read_table
@@ -152,6 +154,46 @@ def inventory_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def maintenance_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Servers that must be moved or stopped together."""
+    return dependent_servers(staging(spark, tables_dir))
+
+
+def merge_inventory(staging_rows: DataFrame, store: SnapshotStore, run_time: datetime) -> None:
+    """Import staging rows into the published inventory, which keeps its ids; the first import creates it.
+
+    Readers see the merged tables once all four are written.
+    """
+    spark = staging_rows.sparkSession
+    published = store.current()
+    stored = {name: store.read(name) for name in INVENTORY_TABLES if name in published}
+    folder = f"{store.root}/merged/{uuid.uuid4().hex}"
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    ports = written("servers_port", merge_table("servers_port", stored.get("servers_port"), inv.derive_server_ports(staging_rows), run_time))
+    others = {
+        "corp_proc_define": inv.process_rollup(staging_rows),
+        "servers": inv.derive_servers(staging_rows),
+        "database_instances": inv.derive_db_instances(staging_rows, ports),
+    }
+    for name, rows in others.items():
+        written(name, merge_table(name, stored.get(name), rows, run_time))
+    store.adopt({name: f"{folder}/{name}" for name in INVENTORY_TABLES}, run_time)
+
+
+def merged_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoints after importing the first inventory sheet and, four weeks later, the next one."""
+    store = SnapshotStore(spark, run_dir(spark, "inventory"))
+    merge_inventory(staging(spark, tables_dir), store, datetime(2025, 1, 6))
+    merge_inventory(staging(spark, tables_dir, "inventory_sheet_next"), store, datetime(2025, 2, 3))
+    return store.read("servers_port").select(
+        "server_port_id", "server_ip", "port", "proc_id", "proc_detail", "usage_type", "stat_cd", "createdAt", "closedAt"
+    )
+
+
 def upload_audit(inventory_sheet: DataFrame, member_sheet: DataFrame, members: DataFrame) -> DataFrame:
     """One audit row per uploaded file: uploader, address, kind and rows loaded.
 

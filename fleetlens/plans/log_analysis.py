@@ -26,6 +26,11 @@ def endpoint_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return la.endpoint_outages(read_table(spark, tables_dir, "check_results"))
 
 
+def database_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which an application had no working server for one of its databases."""
+    return la.database_outages(read_table(spark, tables_dir, "check_results"), staging(spark, tables_dir))
+
+
 def db_permission_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which permissions each database account held, from when to when."""
     return la.permission_history(read_table(spark, tables_dir, "check_results"))
