@@ -35,9 +35,16 @@ def trim_ws(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), _TRIM_RE, "")
 
 
-def ci_key(col: Column | str) -> Column:
-    """Comparison key that ignores case and trailing spaces."""
-    return F.lower(F.rtrim(_c(col)))
+#: Compares text as the source database does: case, accents and trailing spaces make no difference.
+ACCENT_INSENSITIVE = "UNICODE_CI_AI_RTRIM"
+
+
+def ci_key(col: Column | str, collation: str | None = None) -> Column:
+    """Comparison key that ignores case and trailing spaces, or what the ``collation`` ignores.
+
+    Filters on collated text aren't pushed down to the files.
+    """
+    return F.collate(_c(col), collation) if collation else F.lower(F.rtrim(_c(col)))
 
 
 def blank_to_null(col: Column | str) -> Column:

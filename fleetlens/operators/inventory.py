@@ -3,9 +3,10 @@
 All inputs are staging rows (``stage_inventory`` less constraint violations).
 Text is compared ignoring case and trailing spaces, and "the greatest value"
 means greatest by lower-cased value, then by value, as the source database
-collation does.  Every grouping is a hash aggregate with map-side partial
-aggregation; the only fan-out is the documented many-to-many pairing of
-application databases with database servers of the same group.
+collation does.  Operators with a ``collation`` can ignore more, such as
+accents.  Every grouping is a hash aggregate with map-side partial aggregation;
+the only fan-out is the documented many-to-many pairing of application databases
+with database servers of the same group.
 """
 
 from __future__ import annotations
@@ -32,17 +33,17 @@ def _long_name(col: str = "db_name"):
     return F.octet_length(trim_ws(F.col(col))) > 3
 
 
-def process_rollup(staging: DataFrame) -> DataFrame:
+def process_rollup(staging: DataFrame, collation: str | None = None) -> DataFrame:
     """Per env, company and process: greatest and least app database name, row count."""
     ap = staging.filter(_is("usage_type", "ap") & _long_name() & (ci_key("db_type") != "if"))
-    keys = [ci_key(c).alias(f"_k_{c}") for c in ("env_type", "corp_id", "proc_detail", "proc_id")]
+    keys = [ci_key(c, collation).alias(f"_k_{c}") for c in ("env_type", "corp_id", "proc_detail", "proc_id")]
     g = ap.groupBy(*keys).agg(
-        ci_max("env_type").alias("env_type"),
-        ci_max("corp_id").alias("corp_id"),
-        ci_max("proc_detail").alias("proc_name"),
-        ci_max("proc_id").alias("proc_type"),
-        ci_max("db_name").alias("db_instance_name"),
-        ci_min("db_name").alias("_least"),
+        ci_max("env_type", collation).alias("env_type"),
+        ci_max("corp_id", collation).alias("corp_id"),
+        ci_max("proc_detail", collation).alias("proc_name"),
+        ci_max("proc_id", collation).alias("proc_type"),
+        ci_max("db_name", collation).alias("db_instance_name"),
+        ci_min("db_name", collation).alias("_least"),
         F.count(F.lit(1)).cast("int").alias("db_instance_cnt"),
     )
     return g.select(
@@ -51,33 +52,33 @@ def process_rollup(staging: DataFrame) -> DataFrame:
         "proc_name",
         "proc_type",
         "db_instance_name",
-        F.when(ci_key("_least") == ci_key("db_instance_name"), F.lit("")).otherwise(F.col("_least")).alias(
+        F.when(ci_key("_least", collation) == ci_key("db_instance_name", collation), F.lit("")).otherwise(F.col("_least")).alias(
             "db_instance_name_etc"
         ),
         "db_instance_cnt",
     )
 
 
-def derive_servers(staging: DataFrame) -> DataFrame:
+def derive_servers(staging: DataFrame, collation: str | None = None) -> DataFrame:
     """One row per exact server_ip; each descriptive column its own greatest value."""
     return staging.groupBy("server_ip").agg(
-        ci_max("hostname").alias("hostname"),
-        ci_max("corp_id").alias("corp_id"),
-        ci_max("env_type").alias("env_type"),
-        ci_max("role_type").alias("role_type"),
+        ci_max("hostname", collation).alias("hostname"),
+        ci_max("corp_id", collation).alias("corp_id"),
+        ci_max("env_type", collation).alias("env_type"),
+        ci_max("role_type", collation).alias("role_type"),
         F.lit("Y").alias("status_cd"),
     )
 
 
-def derive_server_ports(staging: DataFrame) -> DataFrame:
+def derive_server_ports(staging: DataFrame, collation: str | None = None) -> DataFrame:
     """One row per (server_ip, port), ids 1.. in (server_ip as text, port) order."""
     g = (
         staging.filter(F.col("port").isNotNull())
         .groupBy("server_ip", "port")
         .agg(
-            ci_max("proc_id").alias("proc_id"),
-            ci_max("proc_detail").alias("proc_detail"),
-            ci_max("usage_type").alias("usage_type"),
+            ci_max("proc_id", collation).alias("proc_id"),
+            ci_max("proc_detail", collation).alias("proc_detail"),
+            ci_max("usage_type", collation).alias("usage_type"),
             F.max("check_yn").alias("stat_check_target_yn"),
         )
     )
@@ -102,10 +103,10 @@ def app_rows(staging: DataFrame) -> DataFrame:
     return staging.filter(_is("usage_type", "ap") & g.rlike(_DECIMAL_RE) & (g.cast("double") > 0) & _long_name())
 
 
-def app_databases(staging: DataFrame) -> DataFrame:
+def app_databases(staging: DataFrame, collation: str | None = None) -> DataFrame:
     """Distinct application database entries of AP rows with a positive numeric group."""
-    keys = [ci_key(c).alias(f"_k_{c}") for c in APP_DB_COLUMNS]
-    return app_rows(staging).groupBy(*keys).agg(*[ci_max(c).alias(c) for c in APP_DB_COLUMNS]).select(*APP_DB_COLUMNS)
+    keys = [ci_key(c, collation).alias(f"_k_{c}") for c in APP_DB_COLUMNS]
+    return app_rows(staging).groupBy(*keys).agg(*[ci_max(c, collation).alias(c) for c in APP_DB_COLUMNS]).select(*APP_DB_COLUMNS)
 
 
 def db_endpoints(staging: DataFrame) -> DataFrame:

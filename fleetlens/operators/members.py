@@ -159,11 +159,14 @@ def import_members(sheet: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def identity_availability(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Add id_status (reserved/taken/available) and email_status (taken/available)."""
-    ids = members.select(ci_key("userid").alias("_uk")).distinct().withColumn("_id_taken", F.lit(True))
-    emails = members.select(ci_key("email").alias("_ek")).distinct().withColumn("_email_taken", F.lit(True))
-    c = candidates.withColumn("_uk", ci_key("userid")).withColumn("_ek", ci_key("email"))
+def identity_availability(candidates: DataFrame, members: DataFrame, collation: str | None = None) -> DataFrame:
+    """Add id_status (reserved/taken/available) and email_status (taken/available).
+
+    With an accent-insensitive ``collation`` an id is also taken by one that differs in accents.
+    """
+    ids = members.select(ci_key("userid", collation).alias("_uk")).distinct().withColumn("_id_taken", F.lit(True))
+    emails = members.select(ci_key("email", collation).alias("_ek")).distinct().withColumn("_email_taken", F.lit(True))
+    c = candidates.withColumn("_uk", ci_key("userid", collation)).withColumn("_ek", ci_key("email", collation))
     out = c.join(ids, "_uk", "left").join(emails, "_ek", "left")
     return out.withColumn(
         "id_status",
