@@ -16,6 +16,10 @@ from fleetlens.sources.snapshots import SnapshotStore
 from fleetlens.sources.tables import read_table, table_rows
 
 
+# Posts and attachments are changed post by post.
+POST = "board_id"
+
+
 def post_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every post with reply and attachment counts, highest id first."""
     return bd.post_list(
@@ -103,9 +107,9 @@ def create_posts(store: SnapshotStore, requests: DataFrame, uploads: DataFrame,
 def edit_posts(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Apply the edits that posts' authors request, the last one per post; returns the outcome of each."""
     ensure_checkpoint_dir(store.spark)
-    boards = store.read("boards")
-    outcomes = bd.edit_outcomes(requests, boards).checkpoint()
-    store.publish({"boards": bd.apply_edits(outcomes, boards)}, run_time)
+    part = store.part("boards", POST, requests)
+    outcomes = bd.edit_outcomes(requests, part.rows).checkpoint()
+    store.publish({"boards": bd.apply_edits(outcomes, part.rows)}, run_time, parts={"boards": part})
     return outcomes.select("request", "outcome")
 
 
@@ -115,15 +119,16 @@ def revise_attachments(store: SnapshotStore, edits: DataFrame, new_files: DataFr
     Stored files that no attachment names any more are listed in
     ``removed_files``, for the job that deletes them.
     """
-    files = store.read("board_files")
-    numbered = dense_ids(new_files, ["board_id", "seq"], "file_id", start=next_id(files, "file_id")).withColumn(
+    part = store.part("board_files", POST, edits)
+    numbered = dense_ids(new_files, ["board_id", "seq"], "file_id", start=next_id(store.read("board_files"), "file_id")).withColumn(
         "createdAt", F.lit(run_time).cast("timestamp_ntz")
     )
-    kept, removed = bd.revise_attachments(edits, numbered, files)
+    kept, removed = bd.revise_attachments(edits, numbered, part.rows)
     store.publish(
         {"board_files": table_rows(kept, "board_files"), "removed_files": removed.select("filename")},
         run_time,
         append={"removed_files"},
+        parts={"board_files": part},
     )
     return store.read("board_files")
 
@@ -134,10 +139,12 @@ def delete_posts(store: SnapshotStore, requests: DataFrame, run_time: datetime)
     Replies stay.  Stored files to delete are listed in ``removed_files``.
     """
     ensure_checkpoint_dir(store.spark)
-    files = store.read("board_files")
-    outcome, boards, kept = bd.delete_posts(requests.checkpoint(), store.read("boards"), files)
+    requests = requests.checkpoint()
+    parts = {table: store.part(table, POST, requests) for table in ("boards", "board_files")}
+    files = parts["board_files"].rows
+    outcome, boards, kept = bd.delete_posts(requests, parts["boards"].rows, files)
     removed = files.join(kept.select("file_id"), "file_id", "left_anti").select("filename")
-    store.publish({"boards": boards, "board_files": kept, "removed_files": removed}, run_time, append={"removed_files"})
+    store.publish({"boards": boards, "board_files": kept, "removed_files": removed}, run_time, append={"removed_files"}, parts=parts)
     return outcome
 
 
@@ -150,7 +157,8 @@ def add_replies(store: SnapshotStore, requests: DataFrame, run_time: datetime) -
 
 def delete_replies(store: SnapshotStore, ids: DataFrame, run_time: datetime) -> DataFrame:
     """Delete replies by id, leaving the answers to them; returns the remaining replies."""
-    store.publish({"board_replies": bd.delete_replies(ids, store.read("board_replies"))}, run_time)
+    part = store.part("board_replies", "reply_id", ids)
+    store.publish({"board_replies": bd.delete_replies(ids, part.rows)}, run_time, parts={"board_replies": part})
     return store.read("board_replies")
 
 

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import ci_key
 from fleetlens.operators import members as mem
 from fleetlens.session import ensure_checkpoint_dir, run_dir
-from fleetlens.sources.snapshots import SnapshotStore, open_store
+from fleetlens.sources.snapshots import Part, SnapshotStore, open_store
 from fleetlens.sources.tables import read_table, table_rows
 
 
@@ -46,25 +47,32 @@ def register_members(store: SnapshotStore, requests: DataFrame, run_time: dateti
     return store.read_added("members")
 
 
+def _named_members(store: SnapshotStore, requests: DataFrame) -> Part:
+    """The part of the members that the requested ids lie in."""
+    return store.part("members", ci_key("userid"), requests)
+
+
 def update_members(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Apply members' own edits of name and email; returns the members changed."""
     ensure_checkpoint_dir(store.spark)
-    members = store.read("members")
-    edits = mem.update_members(requests, members, run_time).checkpoint()
-    store.publish({"members": mem.apply_member_updates(members, edits)}, run_time)
+    part = _named_members(store, requests)
+    edits = mem.update_members(requests, part.rows, run_time).checkpoint()
+    store.publish({"members": mem.apply_member_updates(part.rows, edits)}, run_time, parts={"members": part})
     return edits
 
 
 def approve_members(store: SnapshotStore, requests: DataFrame, run_time: datetime) -> DataFrame:
     """Activate requested pending members and log one of ``approval_notices`` for each; returns the notices."""
-    members, notices = mem.approve_members(requests, store.read("members"))
-    store.publish({"members": members, "approval_notices": notices}, run_time, append={"approval_notices"})
+    part = _named_members(store, requests)
+    members, notices = mem.approve_members(requests, part.rows)
+    store.publish({"members": members, "approval_notices": notices}, run_time, append={"approval_notices"}, parts={"members": part})
     return store.read_added("approval_notices")
 
 
 def delete_members(store: SnapshotStore, ids: DataFrame, run_time: datetime) -> DataFrame:
     """Delete members for good, leaving their posts; returns the remaining members."""
-    store.publish({"members": mem.delete_members(ids, store.read("members"))}, run_time)
+    part = _named_members(store, ids)
+    store.publish({"members": mem.delete_members(ids, part.rows)}, run_time, parts={"members": part})
     return store.read("members")
 
 
@@ -72,16 +80,17 @@ def replace_credentials(
     store: SnapshotStore, new_hash: str, run_time: datetime, requests: DataFrame | None = None
 ) -> DataFrame:
     """Reset the password hash of the requested members, or of all, but for administrators; returns all members."""
-    store.publish({"members": mem.replace_credentials(store.read("members"), F.lit(new_hash), requests)}, run_time)
+    part = _named_members(store, store.read("members") if requests is None else requests)
+    store.publish({"members": mem.replace_credentials(part.rows, F.lit(new_hash), requests)}, run_time, parts={"members": part})
     return store.read("members")
 
 
 def member_admin_requests(store: SnapshotStore, requests: DataFrame, initial_hash: str, run_time: datetime) -> DataFrame:
     """Apply administrators' edits and password resets in order; returns the outcome of each."""
     ensure_checkpoint_dir(store.spark)
-    members = store.read("members")
-    outcomes = mem.admin_outcomes(requests, members).checkpoint()
-    store.publish({"members": mem.apply_admin_requests(outcomes, members, initial_hash, run_time)}, run_time)
+    part = _named_members(store, requests.select("userid").union(requests.select("caller")))
+    outcomes = mem.admin_outcomes(requests, part.rows).checkpoint()
+    store.publish({"members": mem.apply_admin_requests(outcomes, part.rows, initial_hash, run_time)}, run_time, parts={"members": part})
     return outcomes
 
 

@@ -7,16 +7,22 @@ published row, so they see either the old set or the new one, never a mix,
 and a failed write leaves the published set alone.  Appending a batch adds
 one folder to the table's list instead of rewriting the table.  Nothing that
 is read is ever overwritten.
+
+In a store with ``buckets``, changes of single rows rewrite only a part of a
+large table: its folders hold one hash bucket each, and a change reads and
+replaces those its keys fall into.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -26,6 +32,8 @@ from fleetlens.sources.tables import table_path
 
 #: Folder prefix that lets Spark read the segments of a partitioned table together.
 SEGMENT = "segment="
+#: Column that numbers hash buckets in folder names.
+BUCKET = "hash_bucket"
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,12 +46,26 @@ def read_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+class Part(NamedTuple):
+    """The stored rows that a change can touch, and the folders they lie in."""
+
+    rows: DataFrame
+    paths: list[str]
+    key: Column
+
+
 class SnapshotStore:
-    """A folder of table segments plus a log of published layouts."""
+    """A folder of table segments plus a log of published layouts.
+
+    With ``buckets`` a table is split into so many parts when rows of it are
+    first changed; a large table should have enough for one to fit in a few
+    tasks. Without, a change rewrites the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     @property
     def published_path(self) -> str:
@@ -65,6 +87,7 @@ class SnapshotStore:
         run_time: datetime,
         append: bool | Collection[str] = False,
         partition_by: Mapping[str, str] | None = None,
+        parts: Mapping[str, Part] | None = None,
     ) -> int:
         """Write ``tables`` as new segments and publish; returns the snapshot's number.
 
@@ -75,11 +98,17 @@ class SnapshotStore:
 
         ``partition_by`` names a table's partition column.  A batch without
         rows adds no segment to such a table.
+
+        ``parts`` names the tables of which only a ``part`` was changed: the
+        new rows take its place, and all other folders stay as they are.
         """
         last, layout = self._newest()
         sid = last + 1
         added = tables if append is True else append or ()
         for name, df in tables.items():
+            if self.buckets and name in (parts or {}):
+                layout[name] = self._replaced(name, df, parts[name], layout[name], sid)
+                continue
             column = (partition_by or {}).get(name)
             path = f"{self.root}/segments/{name}/{SEGMENT if column else ''}{sid:08d}-{uuid.uuid4().hex[:12]}"
             df.write.mode("errorifexists").partitionBy(*[column] if column else []).parquet(path)
@@ -88,6 +117,40 @@ class SnapshotStore:
         self._point(sid, layout, run_time)
         return sid
 
+    def part(self, table: str, key: Column | str, keys: DataFrame) -> Part:
+        """The stored rows whose ``key`` can equal that of a row of ``keys``, which has the same columns.
+
+        All parts of a table must be taken by the same key. Rows appended since
+        the last change aren't in buckets yet and always belong to the part.
+        """
+        key = F.col(key) if isinstance(key, str) else key
+        paths = self._paths(table)
+        if not self.buckets:
+            return Part(self.read(table), paths, key)
+        touched = {row[0] for row in keys.select(self._bucket(key)).distinct().collect()}
+        paths = [path for path in paths if self._bucket_of(path) in touched | {None}]
+        return Part(self.spark.read.parquet(*paths) if paths else self.read(table).limit(0), paths, key)
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key.cast("string")), F.lit(self.buckets)).cast("int")
+
+    def _bucket_of(self, path: str) -> int | None:
+        found = re.search(rf"/buckets-{self.buckets}/{BUCKET}=([0-9]+)\Z", path)
+        return int(found[1]) if found else None
+
+    def _replaced(self, table: str, rows: DataFrame, part: Part, layout: list[str], sid: int) -> list[str]:
+        """Write ``rows`` by bucket; returns the table's folders with these in place of the part's."""
+        folder = f"{self.root}/segments/{table}/{sid:08d}-{uuid.uuid4().hex[:12]}/buckets-{self.buckets}"
+        placed = rows.withColumn(BUCKET, self._bucket(part.key)).hint("rebalance", BUCKET)
+        placed.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        written = read_written(self.spark, folder)
+        filled = [row[0] for row in written.select(BUCKET).distinct().collect()] if written else []
+        paths = [path for path in layout if path not in part.paths] + [f"{folder}/{BUCKET}={n}" for n in sorted(filled)]
+        if not paths:  # a table without rows still has its columns
+            paths = [f"{folder}-empty"]
+            rows.limit(0).write.mode("errorifexists").parquet(paths[0])
+        return paths
+
     def prepare(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Write tables without switching readers to them; ``adopt`` publishes the paths returned."""
         folder = f"{self.root}/prepared/{uuid.uuid4().hex}"

@@ -15,8 +15,8 @@ def _member(userid, status="Y", admin=False):
     return (userid, f"name of {userid}", f"{userid}@example.org", "old", status, admin, None, None, None, "CSV", BEFORE, None)
 
 
-@pytest.fixture
-def store(spark, tmp_path):
+@pytest.fixture(params=[None, 3], ids=["whole tables", "buckets"])
+def store(request, spark, tmp_path):
     # Made-up members, posts and files.
     rows = {
         "members": [_member("Kim"), _member("lee", "A"), _member("boss", admin=True), _member("gone", "N")],
@@ -24,7 +24,7 @@ def store(spark, tmp_path):
         "board_files": [(10 + i, 1, f"s{i}", f"o{i}.txt", 5, "text/plain", i, BEFORE) for i in (1, 2, 3)],
         "board_replies": [(5, 1, None, "lee", "first", BEFORE, None), (6, 1, 5, "Kim", "second", BEFORE, None)],
     }
-    s = SnapshotStore(spark, str(tmp_path))
+    s = SnapshotStore(spark, str(tmp_path), request.param)
     s.publish({name: spark.createDataFrame(r, schema_of(name)) for name, r in rows.items()}, BEFORE)
     return s
 
