@@ -143,7 +143,11 @@ DB_COLUMNS = (
 
 
 def db_rows(runs: DataFrame, log: DataFrame, instances: DataFrame, servers: DataFrame) -> DataFrame:
-    """Distinct DB_CONN results of the given runs, matched to instances by name only."""
+    """Distinct DB_CONN results of the given runs, matched to instances by name only.
+
+    Repeats go before the inventory joins, so that no task holds their many
+    wide rows: as everything joined is distinct, so are the rows it gives.
+    """
     extra = [c for c in runs.columns if c not in RUN_COLUMNS]
     r = runs.filter(_method_is(DB_CONN)).select(*extra, "check_unit_id", "yyyymmdd", "hhmmss")
     res = typed_check_log(log).select(
@@ -159,22 +163,38 @@ def db_rows(runs: DataFrame, log: DataFrame, instances: DataFrame, servers: Data
         "perm_insert",
         "perm_update",
         "perm_delete",
-        ci_key("db_name").alias("_name"),
     )
     i = instances.select(
         ci_key("db_instance_name").alias("_name"), "corp_id", "db_instance_type", "proc_id", "proc_detail"
     ).filter(F.col("_name").isNotNull()).distinct()
-    s = servers.select("server_ip", "env_type", "role_type")
+    s = servers.select("server_ip", "env_type", "role_type").distinct()
     return (
-        r.join(res, "check_unit_id")
+        r.join(res.filter(F.col("db_name").isNotNull()), "check_unit_id")
+        .drop("check_unit_id")
+        .distinct()
+        .withColumn("_name", ci_key("db_name"))
         .join(i, "_name")
         .join(s, "server_ip")
         .withColumn("db_type", F.col("db_instance_type"))
         .select(*extra, *DB_COLUMNS)
-        .distinct()
     )
 
 
+def db_rows_of_every_viewer(
+    runs: DataFrame, log: DataFrame, members: DataFrame, instances: DataFrame, servers: DataFrame
+) -> DataFrame:
+    """DB_CONN results that each member may see, with their ``userid``; distinct per member.
+
+    Members who see the same addresses see the same rows.  Those are made
+    distinct once for each such set of addresses, and members join last, so
+    the many rows of a shared address are only written, never compared.
+    """
+    views = member_addresses(members).groupBy("userid").agg(F.array_sort(F.collect_set("viewer_ip")).alias("view"))
+    addresses = views.select("view").distinct().select("view", F.explode("view").alias("viewer_ip"))
+    seen = runs.withColumn("viewer_ip", F.rtrim("pc_ip")).join(addresses, "viewer_ip").drop("viewer_ip")
+    return db_rows(seen, log, instances, servers).join(views, "view").select("userid", *DB_COLUMNS)
+
+
 def _day(runs: DataFrame, day: str | None) -> DataFrame:
     return runs if day is None else runs.filter(F.col("yyyymmdd") == day)
 

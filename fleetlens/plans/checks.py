@@ -115,5 +115,4 @@ def telnet_history_all_viewers(spark: SparkSession, tables_dir: str) -> DataFram
 def db_check_history_all_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """DB_CONN history of every member with a registered address, over every day, distinct per member."""
     t = CheckTables.load(spark, tables_dir)
-    rows = ck.for_every_viewer(t.runs, t.members, lambda runs: ck.db_rows(runs, t.log, t.instances, t.servers))
-    return rows.distinct()  # a member with two forms of an address may see equal rows from both
+    return ck.db_rows_of_every_viewer(t.runs, t.log, t.members, t.instances, t.servers)
