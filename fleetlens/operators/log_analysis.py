@@ -6,7 +6,8 @@ distinct rows.
 
 Periods are found in two steps, as one server can hold a large part of the
 log: changes of state within each endpoint and day first, then over the days
-of an endpoint, of which only the pieces between changes are left.
+of an endpoint, of which one row each is left.  An endpoint that fails often
+has as many changes as checks, so no window ever spans its whole log.
 """
 
 from __future__ import annotations
@@ -74,40 +75,41 @@ def failure_causes(log: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:
-    """Add the state at each row's moment and the piece of its day that the row lies in.
+def _periods(rows: DataFrame, keys: Sequence[str], flags: Sequence[str], *figures: Column) -> DataFrame:
+    """Longest periods in which a key's ``flags`` stay the same: ``state``, ``started_at``, ``ended_at`` and the figures of its rows.
 
-    A flag holds at a moment when any row of the key has it then.  ``piece``
-    is the day's last change of state up to the row; NULL when the state has
-    lasted since an earlier day.
+    A flag holds at a moment when any row of the key has it then.  A period
+    ends when the next one starts; the latest has no end.
     """
     in_day = Window.partitionBy(*keys, "day").orderBy("createdAt")
     same_moment = in_day.rangeBetween(Window.currentRow, Window.currentRow)
-    stated = rows.withColumn("day", F.to_date("createdAt")).withColumn(
-        "state", F.struct(*[F.max(F.coalesce(f, F.lit(False))).over(same_moment).alias(f) for f in flags])
+    stated = (
+        rows.withColumn("day", F.to_date("createdAt"))
+        .withColumn("state", F.struct(*[F.max(F.coalesce(f, F.lit(False))).over(same_moment).alias(f) for f in flags]))
+        .withColumn("_change", F.when(F.col("state") != F.lag("state").over(in_day), F.col("createdAt")))
     )
-    evening = stated.groupBy(*keys, "day").agg(F.max(F.struct("createdAt", "state"))["state"].alias("_evening"))
-    before = evening.select(
-        *keys, "day", F.lag("_evening").over(Window.partitionBy(*keys).orderBy("day")).alias("_before")
+    moment = F.struct("createdAt", "state")
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    overnight = F.when(~F.col("_morning.state").eqNullSafe(F.lag("_evening.state").over(by_day)), F.col("_morning.createdAt"))
+    days = (
+        stated.groupBy(*keys, "day")
+        .agg(F.min(moment).alias("_morning"), F.max(moment).alias("_evening"), F.min("_change").alias("_first"), F.max("_change").alias("_last"))
+        .withColumn("_overnight", overnight)
+        .withColumn("_before", F.coalesce("_overnight", F.last(F.coalesce("_last", "_overnight"), ignorenulls=True).over(earlier)))
+        .withColumn("_later", F.last(F.coalesce("_overnight", "_first"), ignorenulls=True).over(later))
+        .select(*keys, "day", "_before", "_later")
     )
-    changed = ~F.col("state").eqNullSafe(F.coalesce(F.lag("state").over(in_day), F.col("_before")))
-    return (
-        stated.join(before, [*keys, "day"])
-        .withColumn("_change", F.when(changed, F.col("createdAt")))
-        .withColumn("piece", F.last("_change", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_before", "_change")
-    )
-
-
-def _periods(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per piece with the start of the period it belongs to and its last moment."""
-    by_time = Window.partitionBy(*keys).orderBy("_first")
-    return (
-        pieces.groupBy(*keys, "day", "piece", "state")
-        .agg(F.min("createdAt").alias("_first"), F.max("createdAt").alias("last_at"))
-        .withColumn("started_at", F.last("piece", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_first")
+    periods = (
+        stated.withColumn("_since", F.max("_change").over(in_day))
+        .join(days, [*keys, "day"])
+        .withColumn("started_at", F.coalesce("_since", "_before"))
+        .groupBy(*keys, "started_at", "state")
+        .agg(F.min("_later").alias("_later"), *figures)
     )
+    next_in_day = F.lead("started_at").over(Window.partitionBy(*keys, "day").orderBy("started_at"))
+    return periods.withColumn("day", F.to_date("started_at")).withColumn("ended_at", F.coalesce(next_in_day, "_later")).drop("day", "_later")
 
 
 def _with_port_key(log: DataFrame) -> DataFrame:
@@ -125,35 +127,24 @@ def endpoint_outages(log: DataFrame) -> DataFrame:
     there is none; ``failed_runs`` counts the check runs that found it down.
     """
     rows = _with_port_key(log).select(*ENDPOINT, "createdAt", "check_unit_id", (~_failed()).alias("up")).distinct()
-    pieces = _pieces(rows, ENDPOINT, ["up"])
-    periods = _periods(pieces, ENDPOINT)
-    whole = (
-        periods.groupBy(*ENDPOINT, "started_at", "state")
-        .agg(F.max("last_at").alias("last_failed_at"))
-        .withColumn("recovered_at", F.lead("started_at").over(Window.partitionBy(*ENDPOINT).orderBy("started_at")))
-        .filter(~F.col("state.up"))
-    )
-    piece_key = [*ENDPOINT, "day", "_piece"]
-    keyed = F.coalesce("piece", F.col("day").cast("timestamp_ntz") - F.expr("INTERVAL 1 DAY")).alias("_piece")
-    runs = (
-        pieces.filter(~F.col("state.up"))
-        .select(*ENDPOINT, "day", keyed, "check_unit_id")
-        .join(periods.select(*ENDPOINT, "day", keyed, "started_at"), piece_key)
-        .groupBy(*ENDPOINT, "started_at")
-        .agg(F.count_distinct("check_unit_id").alias("failed_runs"))
-    )
-    return whole.join(runs, [*ENDPOINT, "started_at"]).select(
-        "server_ip", _port(), "started_at", "last_failed_at", "recovered_at", "failed_runs"
+    found_by = F.count_distinct(F.when(~F.col("state.up"), F.col("check_unit_id"))).alias("failed_runs")
+    periods = _periods(rows, ENDPOINT, ["up"], F.max("createdAt").alias("last_failed_at"), found_by)
+    return periods.filter(~F.col("state.up")).select(
+        "server_ip", _port(), "started_at", "last_failed_at", F.col("ended_at").alias("recovered_at"), "failed_runs"
     )
 
 
 def _running_sum(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``total``: the sum of ``step`` up to each row's moment ``at``, first over earlier days, then within the day."""
+    """Add ``total``, the sum of ``step`` up to each row's moment ``at``, and ``next_at``: first over the days, then within each."""
     steps = steps.withColumn("day", F.to_date("at"))
-    days = steps.groupBy(*keys, "day").agg(F.sum("step").alias("_sum"))
-    earlier = F.sum("_sum").over(Window.partitionBy(*keys).orderBy("day")) - F.col("_sum")
-    inside = F.sum("step").over(Window.partitionBy(*keys, "day").orderBy("at"))
-    return steps.join(days.select(*keys, "day", earlier.alias("_earlier")), [*keys, "day"]).withColumn("total", F.col("_earlier") + inside)
+    days = steps.groupBy(*keys, "day").agg(F.sum("step").alias("_sum"), F.min("at").alias("_first"))
+    by_day, in_day = Window.partitionBy(*keys).orderBy("day"), Window.partitionBy(*keys, "day").orderBy("at")
+    earlier = F.sum("_sum").over(by_day) - F.col("_sum")
+    others = days.select(*keys, "day", earlier.alias("_earlier"), F.lead("_first").over(by_day).alias("_later"))
+    inside = steps.withColumn("_inside", F.sum("step").over(in_day)).withColumn("_next", F.lead("at").over(in_day))
+    return inside.join(others, [*keys, "day"]).select(
+        *keys, "at", (F.col("_earlier") + F.col("_inside")).alias("total"), F.coalesce("_next", "_later").alias("next_at")
+    )
 
 
 def database_outages(log: DataFrame, staging: DataFrame) -> DataFrame:
@@ -178,14 +169,9 @@ def database_outages(log: DataFrame, staging: DataFrame) -> DataFrame:
     )
     steps = outages.join(ends, list(ENDPOINT)).select(*group, F.inline(bounds)).where("at IS NOT NULL")
     steps = steps.groupBy(*group, "at").agg(F.sum("step").alias("step"))
-    changes = (
-        _running_sum(steps, group)
-        .join(sizes, group)
-        .withColumn("lost", F.col("total") == F.col("endpoints"))
-        .where(F.col("lost") | (F.col("total") - F.col("step") == F.col("endpoints")))
-    )
-    periods = changes.withColumn("restored_at", F.lead("at").over(Window.partitionBy(*group).orderBy("at"))).where("lost")
-    return databases.join(periods, group).select(*inv.APP_DB_COLUMNS, "endpoints", F.col("at").alias("lost_at"), "restored_at")
+    # While all endpoints are down, the next step can only be that one comes back.
+    periods = _running_sum(steps, group).join(sizes, group).where("total = endpoints")
+    return databases.join(periods, group).select(*inv.APP_DB_COLUMNS, "endpoints", F.col("at").alias("lost_at"), F.col("next_at").alias("restored_at"))
 
 
 def permission_history(log: DataFrame) -> DataFrame:
@@ -197,15 +183,8 @@ def permission_history(log: DataFrame) -> DataFrame:
     """
     logins = _with_port_key(log).filter(~_failed() & F.col("db_name").isNotNull() & F.col("db_userid").isNotNull())
     rows = logins.select(*ACCOUNT, "createdAt", *PERMISSIONS).distinct()
-    starts = _periods(_pieces(rows, ACCOUNT, PERMISSIONS), ACCOUNT).select(*ACCOUNT, "started_at", "state").distinct()
-    return starts.select(
-        "server_ip",
-        _port(),
-        "db_name",
-        "db_userid",
-        F.col("started_at").alias("valid_from"),
-        F.lead("started_at").over(Window.partitionBy(*ACCOUNT).orderBy("started_at")).alias("valid_to"),
-        "state.*",
+    return _periods(rows, ACCOUNT, PERMISSIONS).select(
+        "server_ip", _port(), "db_name", "db_userid", F.col("started_at").alias("valid_from"), F.col("ended_at").alias("valid_to"), "state.*"
     )
 
 
