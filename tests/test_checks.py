@@ -1,5 +1,7 @@
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fleetlens.operators import checks as ck
 from fleetlens.operators import inventory as inv
 from fleetlens.operators import sheet
@@ -76,3 +78,15 @@ def test_all_viewers_match_single_viewer(spark):
     allv = ck.for_every_viewer(runs, members, lambda own: ck.telnet_rows(own, log, ports, servers))
     one = ck.telnet_rows(ck.visible_runs(runs, members, "viewer", "172.16.0.1"), log, ports, servers)
     assert sorted(allv.drop("userid").collect()) == sorted(one.collect())
+
+
+def test_members_join_the_login_history_after_repeats_are_gone(spark):
+    runs, log, _, servers, _, instances = _tables(spark)
+    # Run 7 repeats run 6 from the other form of the same address; all members are made up.
+    again = runs.where("check_unit_id = 6").selectExpr("7L check_unit_id", "yyyymmdd", "hhmmss", "'::ffff:172.16.0.1' pc_ip", "check_method", "createdAt")
+    repeated = log.where("check_unit_id = 6").withColumn("check_unit_id", F.lit(7).cast("long")).select(*log.columns)
+    members = spark.createDataFrame([("a", "172.16.0.1"), ("b", "172.16.0.1"), ("both", "::ffff:172.16.0.1"), ("none", None)], "userid string, user_pc_ip string")
+    found = ck.db_rows_of_every_viewer(runs.union(again), log.union(repeated), members, instances, servers)
+    assert sorted((r.userid, r.server_ip, r.hhmmss) for r in found.collect()) == [(u, "10.0.0.1", "0800") for u in ("a", "b", "both")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join")]
