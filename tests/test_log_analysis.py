@@ -1,6 +1,7 @@
 """Reports over the check log against brute force on small made-up logs."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -115,3 +116,10 @@ def test_causes_and_rates(spark):
     }
     rates = {tuple(r) for r in la.failure_rates(log.withColumn("yearweek", la.iso_yearweek("createdAt"))).collect()}
     assert rates == {("a", 1, 202452, 1, 1, 1.0, None), ("a", None, 202501, 1, 1, 1.0, 9), ("a", 1, 202501, 2, 1, 0.5, 4)}
+
+
+@pytest.mark.parametrize("report", [la.endpoint_outages, la.permission_history])
+def test_no_window_spans_all_changes_of_an_endpoint(log, report):
+    plan = report(log)._jdf.queryExecution().optimizedPlan().toString()
+    windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", plan)
+    assert windows and all("day#" in w for w in windows)
