@@ -24,10 +24,16 @@ def record_stream(posts: DataFrame, log_path: str, quarantine_path: str, checkpo
     """Start the stream over ``posts`` (a streaming DataFrame of check_posts)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        telnet, bad_telnet = ig.record_checks(batch, "telnet")
-        db, bad_db = ig.record_checks(batch, "db")
-        write_batch(ig.with_yearweek(telnet.unionByName(db)), log_path, batch_id, ("yearweek",))
-        write_batch(bad_telnet.unionByName(bad_db), quarantine_path, batch_id)
+        screened = ig.screen_results(batch, "telnet").unionByName(ig.screen_results(batch, "db"))
+        # Bodies are costly to parse, and both writes need them all.
+        screened.persist()
+        try:
+            accepted, rejected = ig.accepted_and_rejected(screened)
+            by_week = ig.with_yearweek(accepted).hint("rebalance", "yearweek")
+            write_batch(by_week, log_path, batch_id, ("yearweek",))
+            write_batch(rejected, quarantine_path, batch_id)
+        finally:
+            screened.unpersist()
         write_batch(batch.sparkSession.range(1), _marks_path(log_path), batch_id)
 
     writer = posts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

@@ -2,6 +2,8 @@ import time
 from datetime import datetime, timedelta
 
 from fleetlens.plans import streams as S
+from fleetlens.sources.tables import SCHEMAS
+from fleetlens.streaming import check_results
 
 
 def _feed(spark, tmp_path, rows, schema, pieces):
@@ -73,3 +75,18 @@ def test_expiring_codes_are_refused_late_and_their_state_goes(spark, tmp_path):
     assert sorted((r.seq, r.verified) for r in got.collect()) == [(4, True), (5, False), (7, False)]
     state = spark.read.format("statestore").load(f"{out}/_checkpoints/verify")
     assert [r.key.email for r in state.collect()] == ["new@x"]
+
+
+def test_both_writes_of_a_batch_use_one_screening(spark, tmp_path, monkeypatch):
+    # Made-up bodies, the second without its fields.
+    bodies = ['{"check_unit_id": 7, "server_ip": "10.0.0.9", "port": 22, "result_code": "1"}', "{}"]
+    src = _feed(spark, tmp_path, [(i, "telnet", body, "c", datetime(2025, 1, 1)) for i, body in enumerate(bodies)], SCHEMAS["check_posts"], 1)
+    plans = []
+
+    def write(df, *args, write=check_results.write_batch):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(check_results, "write_batch", write)
+    assert [r.post_id for r in S.stream_check_results(spark, src, str(tmp_path / "out")).collect()] == [0]
+    assert ["InMemoryRelation" in plan for plan in plans] == [True, True, False]
