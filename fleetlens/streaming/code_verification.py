verify_code_events: hand the code rules only the columns they read

Symptom: Deciding e-mail verification codes spends nearly all its time in Python: 13,410 Python CPU seconds per GB of events, against 526 in the JVM.
Evidence: A profile of the Python worker shows about 2.4 ms for an address with two or three events. It goes into converting six columns to pandas for each address, then joining and sorting them in another DataFrame; the rules themselves take next to nothing.
Fix: Only address, number, action and code go to Python, with the times added only if codes expire. The events of an address are sorted as plain rows, and an address without a try makes no output frame. State and checkpoints keep their form.
Effect: at 1 GB of input CPU 1059 -> 821 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4930 -> 3290 s, shuffle 0.63 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.69 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1042 -> 768 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -13,6 +13,8 @@ time removes the state of an address that nobody uses again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,15 +33,19 @@ LATE_BY = "1 day"
 def code_rules(valid_seconds: int | None) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """What happens to one address: its events in seq order against its pending code."""
 
+    def rows(batch: pd.DataFrame) -> Iterator[tuple]:
+        return zip(batch["seq"], batch["action"], batch["code"], repeat(None) if valid_seconds is None else batch["at"])
+
     def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         (email,) = key
         pending, expires = (*state.get, None)[:2] if state.exists else (None, None)
-        events = pd.concat(list(batches)).sort_values("seq")
+        # Most addresses have a few events, for which making and sorting another DataFrame takes longer than the rules.
+        events = sorted(chain.from_iterable(map(rows, batches)), key=itemgetter(0))
         out_seq, out_code, out_ok = [], [], []
-        for seq, action, code, at in zip(events["seq"], events["action"], events["code"], events["at"]):
+        for seq, action, code, at in events:
             code = None if code is None or (isinstance(code, float) and pd.isna(code)) else code
             if action == "issue":
                 pending = code
@@ -59,7 +65,8 @@ def code_rules(valid_seconds: int | None) -> Callable[[tuple, Iterator[pd.DataFr
         else:
             state.update((pending, expires))
             state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame({"seq": out_seq, "email": [email] * len(out_seq), "code": out_code, "verified": out_ok})
+        if out_seq:
+            yield pd.DataFrame({"seq": out_seq, "email": [email] * len(out_seq), "code": out_code, "verified": out_ok})
 
     return apply
 
@@ -68,14 +75,16 @@ def verify_stream(events: DataFrame, out_path: str, checkpoint: str, trigger: di
     """Start the stream over ``events`` (a streaming DataFrame of code_events).
 
     Without ``valid_seconds`` codes never expire.  A checkpoint belongs to
-    one of the two ways.
+    one of the two ways.  Every column is converted anew for each address,
+    so only those that the rules read are kept.
     """
-    moment = F.col("ts").cast("timestamp")
-    timed = events.withColumn("at", F.unix_millis(moment))
+    used = ["email", "seq", "action", "code"]
     if valid_seconds is None:
+        timed = events.select(*used)
         schema, timeout = STATE_SCHEMA, GroupStateTimeout.NoTimeout
     else:
-        timed = timed.withColumn("_moment", moment).withWatermark("_moment", LATE_BY)
+        moment = F.col("ts").cast("timestamp")
+        timed = events.select(*used, F.unix_millis(moment).alias("at"), moment.alias("_moment")).withWatermark("_moment", LATE_BY)
         schema, timeout = EXPIRING_STATE_SCHEMA, GroupStateTimeout.EventTimeTimeout
     verdicts = timed.groupBy("email").applyInPandasWithState(code_rules(valid_seconds), OUTPUT_SCHEMA, schema, "append", timeout)
 

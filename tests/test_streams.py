@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 from fleetlens.plans import streams as S
 from fleetlens.sources.tables import SCHEMAS
-from fleetlens.streaming import check_results
+from fleetlens.streaming import check_results, code_verification
 
 
 def _feed(spark, tmp_path, rows, schema, pieces):
@@ -18,7 +18,7 @@ def _feed(spark, tmp_path, rows, schema, pieces):
 
 def _brute(events):
     pending, out = {}, []
-    for seq, _, email, action, code in sorted(events):
+    for seq, _, email, action, code in sorted(events, key=lambda event: event[0]):
         if action == "issue":
             pending[email] = code
         elif action == "verify":
@@ -46,6 +46,34 @@ def test_code_verification_across_batches_and_restart(spark, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == _brute(events)
 
 
+def test_code_verification_reads_only_what_its_rules_need(spark, tmp_path):
+    events = [(1, datetime(2025, 1, 1), "a@x", "issue", "111111")]  # a made-up address and code
+    src = _feed(spark, tmp_path, events, SCHEMAS["code_events"], 1)
+    stream = spark.readStream.schema(SCHEMAS["code_events"]).parquet(src)
+    query = code_verification.verify_stream(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "FlatMapGroupsInPandasWithState" in plan and "email#" in plan and "ts#" not in plan
+
+
+def test_events_of_one_batch_are_applied_in_order(spark, tmp_path):
+    t = datetime(2025, 1, 1)
+    # Made-up addresses and codes: out of order, one event twice, some without action or code.
+    events = [
+        (6, t, "a@x", "verify", "2"), (2, t, "a@x", "verify", "1"), (5, t, "a@x", "issue", "2"), (1, t, "a@x", "issue", "1"),
+        (7, t, "a@x", "verify", "2"), (3, t, "a@x", None, "1"), (4, t, "a@x", "verify", "1"), (4, t, "a@x", "verify", "1"),
+        (9, t, None, "verify", "3"), (8, t, None, "issue", "3"), (10, t, "b@x", "issue", "4"), (11, t, "b@x", "issue", None),
+        (12, t, "b@x", "verify", None), (13, t, "b@x", "verify", "4"), (14, t, "c@x", "issue", "5"),
+    ]
+    src = _feed(spark, tmp_path, events, SCHEMAS["code_events"], 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        got = S.verify_code_events(spark, src, str(tmp_path / "out"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.seq, r.email, r.code, r.verified) for r in got.collect()) == _brute([(s, at, e, a or "", c) for s, at, e, a, c in events])
+
+
 def test_open_runs_stream_matches_batch_ids(spark, tmp_path):
     t = datetime(2025, 1, 1, 8, 0)
     bodies = ['{"check_method": "TELNET", "pc_ip": "1.1.1.1"}', "{bad", '{"check_method": "DB_CONN", "pc_ip": "2.2.2.2"}',
