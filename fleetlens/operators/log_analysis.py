availability_report: find outages with one pass of the log through shuffles

Symptom: The weekly availability report writes 500 MB of shuffle for 40 MB of input (3 million log rows).
Evidence: By the shuffle counters of the plan, 430 MB belong to the search for outages. It removed repeated log rows and then dealt them out by endpoint and day, and it did both twice, once for each side of its join. Days and periods in which nothing was down went through three more exchanges before they were dropped.
Fix: Repeated rows change no outage, so they are no longer removed first, and the number of the check run goes along only where it is counted. Both sides of the join share one exchange. Each row now finds the end of its period by itself, so only failed checks and the days that hold them are joined and grouped. Windows still span one endpoint and day, or one row per day.
Effect: at 1 GB of input CPU 1124 -> 718 s, shuffle 5.30 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.84 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 3905 -> 2550 s, shuffle 35.52 -> 13.67 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 5.06 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 896 -> 665 s, shuffle 4.89 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.83 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,8 +1,7 @@
 """What the check log tells about endpoints: failure rates, outages, causes and permissions.
 
 An endpoint is a server address, taken as text, and a port number, which may
-be NULL.  Posts that were retried repeat log rows, so every operator works on
-distinct rows.
+be NULL.  Posts that were retried repeat log rows, which changes no result.
 
 Periods are found in two steps, as one server can hold a large part of the
 log: changes of state within each endpoint and day first, then over the days
@@ -26,6 +25,8 @@ ACCOUNT = (*ENDPOINT, "db_name", "db_userid")
 PERMISSIONS = ("perm_select", "perm_insert", "perm_update", "perm_delete")
 WEEK_SECONDS = 7 * 24 * 3600
 NO_PORT = -1
+#: Day of rows without a moment. They come before all others, as NULL would, but a join doesn't leave them out.
+NO_DAY = "0001-01-01"
 
 
 def _failed() -> Column:
@@ -75,16 +76,22 @@ def failure_causes(log: DataFrame) -> DataFrame:
     )
 
 
-def _periods(rows: DataFrame, keys: Sequence[str], flags: Sequence[str], *figures: Column) -> DataFrame:
+def _periods(rows: DataFrame, keys: Sequence[str], flags: Sequence[str], *figures: Column, only: Column | None = None) -> DataFrame:
     """Longest periods in which a key's ``flags`` stay the same: ``state``, ``started_at``, ``ended_at`` and the figures of its rows.
 
     A flag holds at a moment when any row of the key has it then.  A period
-    ends when the next one starts; the latest has no end.
+    ends when the next one starts; the latest has no end.  ``only`` is a
+    condition on ``state``: as each row finds the end of its period by itself,
+    rows of other periods are left out before they are joined and grouped.
+
+    Both sides of the join read the rows of ``stated``. Nothing that only one
+    of them needs may be filtered below its windows, so that they share one exchange.
     """
+    asked = F.lit(True) if only is None else only
     in_day = Window.partitionBy(*keys, "day").orderBy("createdAt")
     same_moment = in_day.rangeBetween(Window.currentRow, Window.currentRow)
     stated = (
-        rows.withColumn("day", F.to_date("createdAt"))
+        rows.withColumn("day", F.coalesce(F.to_date("createdAt"), F.lit(NO_DAY).cast("date")))
         .withColumn("state", F.struct(*[F.max(F.coalesce(f, F.lit(False))).over(same_moment).alias(f) for f in flags]))
         .withColumn("_change", F.when(F.col("state") != F.lag("state").over(in_day), F.col("createdAt")))
     )
@@ -92,24 +99,34 @@ def _periods(rows: DataFrame, keys: Sequence[str], flags: Sequence[str], *figure
     by_day = Window.partitionBy(*keys).orderBy("day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     later = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    overnight = F.when(~F.col("_morning.state").eqNullSafe(F.lag("_evening.state").over(by_day)), F.col("_morning.createdAt"))
+    overnight = F.when(~F.col("_morning").eqNullSafe(F.lag("_evening").over(by_day)), F.col("_opened"))
     days = (
         stated.groupBy(*keys, "day")
-        .agg(F.min(moment).alias("_morning"), F.max(moment).alias("_evening"), F.min("_change").alias("_first"), F.max("_change").alias("_last"))
+        .agg(
+            F.min(moment).getField("createdAt").alias("_opened"),
+            F.min(moment).getField("state").alias("_morning"),
+            F.max(moment).getField("state").alias("_evening"),
+            F.min("_change").alias("_first"),
+            F.max("_change").alias("_last"),
+            F.bool_or(asked).alias("_asked"),
+        )
         .withColumn("_overnight", overnight)
         .withColumn("_before", F.coalesce("_overnight", F.last(F.coalesce("_last", "_overnight"), ignorenulls=True).over(earlier)))
         .withColumn("_later", F.last(F.coalesce("_overnight", "_first"), ignorenulls=True).over(later))
+        .filter("_asked")
         .select(*keys, "day", "_before", "_later")
     )
-    periods = (
+    return (
         stated.withColumn("_since", F.max("_change").over(in_day))
+        .withColumn("_until", F.expr("lead(_change) IGNORE NULLS").over(in_day))
+        .filter(asked & F.col("createdAt").isNotNull())
         .join(days, [*keys, "day"])
         .withColumn("started_at", F.coalesce("_since", "_before"))
+        # A period that goes on from a row without a moment has no start and ends on a later day.
+        .withColumn("ended_at", F.coalesce(F.when(F.col("started_at").isNotNull(), F.col("_until")), "_later"))
         .groupBy(*keys, "started_at", "state")
-        .agg(F.min("_later").alias("_later"), *figures)
+        .agg(F.min("ended_at").alias("ended_at"), *figures)
     )
-    next_in_day = F.lead("started_at").over(Window.partitionBy(*keys, "day").orderBy("started_at"))
-    return periods.withColumn("day", F.to_date("started_at")).withColumn("ended_at", F.coalesce(next_in_day, "_later")).drop("day", "_later")
 
 
 def _with_port_key(log: DataFrame) -> DataFrame:
@@ -126,10 +143,9 @@ def endpoint_outages(log: DataFrame) -> DataFrame:
     ``recovered_at`` is the next moment with a successful check, NULL when
     there is none; ``failed_runs`` counts the check runs that found it down.
     """
-    rows = _with_port_key(log).select(*ENDPOINT, "createdAt", "check_unit_id", (~_failed()).alias("up")).distinct()
-    found_by = F.count_distinct(F.when(~F.col("state.up"), F.col("check_unit_id"))).alias("failed_runs")
-    periods = _periods(rows, ENDPOINT, ["up"], F.max("createdAt").alias("last_failed_at"), found_by)
-    return periods.filter(~F.col("state.up")).select(
+    rows = _with_port_key(log).select(*ENDPOINT, "createdAt", "check_unit_id", (~_failed()).alias("up"))
+    figures = F.max("createdAt").alias("last_failed_at"), F.count_distinct("check_unit_id").alias("failed_runs")
+    return _periods(rows, ENDPOINT, ["up"], *figures, only=~F.col("state.up")).select(
         "server_ip", _port(), "started_at", "last_failed_at", F.col("ended_at").alias("recovered_at"), "failed_runs"
     )
 
@@ -211,7 +227,8 @@ def availability(log: DataFrame, outages: DataFrame, ports: DataFrame, servers:
     ended = F.coalesce("recovered_at", log.agg(F.max("createdAt")).scalar())
     one_week = F.expr("INTERVAL 7 DAYS")
     down = (
-        outages.withColumn("_end", ended)
+        outages.filter("server_ip IS NOT NULL AND port IS NOT NULL")
+        .withColumn("_end", ended)
         .withColumn("week", F.explode(F.sequence(week_monday("started_at"), week_monday("_end"), one_week).cast("array<timestamp_ntz>")))
         .withColumn("_from", F.greatest("started_at", "week"))
         .withColumn("_to", F.least(F.col("_end"), F.col("week") + one_week))

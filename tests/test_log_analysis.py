@@ -65,6 +65,21 @@ def test_outages_match_a_walk_through_time(log, rows):
     assert len(got) == len(set(got)) and set(got) == _outages(rows)
 
 
+def test_outages_around_rows_without_a_moment(spark):
+    later = [START + timedelta(days=n) for n in range(3)]
+    rows = [
+        _row(createdAt=None, result_code="0"), _row(result_code="0"), _row(createdAt=START + timedelta(hours=5)),
+        _row(createdAt=later[1], result_code=None, check_unit_id=2), _row(createdAt=later[2], result_code="0", check_unit_id=None),
+        _row(server_ip="b", createdAt=None), _row(server_ip="b", result_code="0"), _row(server_ip="b", result_code="0"),
+        _row(server_ip=None, result_code="0"), _row(server_ip="c", port=None, result_code="0"), _row(server_ip="d", createdAt=None, result_code="0"),
+    ]
+    got = {tuple(r) for r in la.endpoint_outages(spark.createDataFrame(rows, schema_of("check_results"))).collect()}
+    assert got == {
+        ("a", 1, None, START, later[1], 1), ("a", 1, later[1], later[2], None, 1), ("b", 1, START, START, None, 1), ("c", None, START, START, None, 1)
+    }
+    assert la.endpoint_outages(spark.createDataFrame([], schema_of("check_results"))).isEmpty()
+
+
 def test_permission_periods_match_a_walk_through_time(log, rows):
     logins = [r for r in rows if r[COLUMNS.index("result_code")] == "1" and r[COLUMNS.index("db_name")]]
     expected = set()
@@ -123,3 +138,17 @@ def test_no_window_spans_all_changes_of_an_endpoint(log, report):
     plan = report(log)._jdf.queryExecution().optimizedPlan().toString()
     windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", plan)
     assert windows and all("day#" in w for w in windows)
+
+
+def test_availability_deals_out_the_log_once_to_find_outages(spark, log):
+    ports = spark.createDataFrame([("a", 1)], "server_ip string, port int")
+    servers = spark.createDataFrame([("a", "x", "P")], "server_ip string, corp_id string, env_type string")
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        plan = la.availability(log, la.endpoint_outages(log), ports, servers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    by_day = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(server_ip#\d+, port#\d+, day#", line)]
+    # The log's rows, the same again, and the days in which an endpoint was down.
+    assert ["ReusedExchange" in line for line in by_day].count(True) == 1 and len(by_day) == 3
+    assert "check_unit_id#" not in "".join(line for line in plan.splitlines() if "Aggregate" in line)
